@@ -52,12 +52,25 @@ def _object_only(payload: Column) -> Column:
     return F.ltrim(payload, F.lit(" \t\n\r")).startswith("{")
 
 
+#: Wire fields that must be JSON strings (or null). ``from_json`` would
+#: silently turn a number, boolean, array or object in a string field into
+#: text, so these are checked on the raw payload.
+TEXT_FIELDS = ("trackerId", "sourceType", "eventDt", "triggerId", "triggerType", "triggerInfo",
+               "triggerDt")
+_NON_TEXT = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf\[{]'
+
+
+def _non_text_field(payload: Column) -> Column:
+    """True when a text field of the payload holds a non-string JSON value."""
+    return payload.rlike(_NON_TEXT)
+
+
 def parse_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``wire`` (the parsed event struct) and ``decode_reason``."""
     parsed = F.from_json(F.col(payload), _with_corrupt(WIRE_EVENT), _OPTIONS)
     d = raw.withColumn("_p", parsed)
-    return (d.withColumn("decode_reason",
-                         failure_reason(F.col(payload), F.col("_p"), ~_object_only(F.col(payload))))
+    extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload))
+    return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
             .withColumn("wire", F.col("_p").dropFields(_CORRUPT)).drop("_p"))
 
 
@@ -76,7 +89,7 @@ def parse_alerts(raw: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = F.from_json(F.col(payload), _with_corrupt(WIRE_ALERT), _OPTIONS)
     d = raw.withColumn("_p", parsed)
     bad_type = F.col("_p.triggerType").isNotNull() & ~F.col("_p.triggerType").isin(*ALERT_TYPES)
-    extra = (~_object_only(F.col(payload))) | bad_type
+    extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload)) | bad_type
     return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
             .withColumn("wire", F.col("_p").dropFields(_CORRUPT)).drop("_p"))
 
