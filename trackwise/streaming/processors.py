@@ -1,0 +1,249 @@
+"""Keyed state processors for ``applyInPandasWithState``.
+
+Spark hands a processor one tracker's rows of a micro-batch, unordered and
+possibly in chunks; each processor gathers them, sorts them by arrival
+(``arrival_us, topic_partition, topic_offset``) and continues from the
+state the previous micro-batch left. The processors only buffer rows; the
+alert rules are applied afterwards as Column expressions.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+ORDER = ["arrival_us", "topic_partition", "topic_offset"]
+
+#: Fields of a buffered telemetry row and their Spark types. Times travel as
+#: microseconds since 1970-01-01 (zoneless).
+ROW_FIELDS = [
+    ("seq", "bigint"), ("tracker_id", "string"), ("source_type", "string"),
+    ("event_us", "bigint"), ("arrival_us", "bigint"), ("latitude", "double"),
+    ("longitude", "double"), ("speed", "int"), ("fuel", "int"), ("power", "int"),
+    ("gsm_signal", "int"), ("gps_satellites", "int"),
+]
+_INT = {"bigint", "int"}
+
+
+def _values(series: pd.Series, kind: str) -> list:
+    """Plain Python values with None for missing ones."""
+    out = []
+    for v in series.tolist():
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            out.append(None)
+        elif kind in _INT:
+            out.append(int(v))
+        elif kind == "double":
+            out.append(float(v))
+        else:
+            out.append(v)
+    return out
+
+
+def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    return pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
+
+
+def window_schema(fields: Sequence[tuple[str, str]] = ROW_FIELDS) -> str:
+    return ", ".join(f"w_{f} array<{t}>" for f, t in fields)
+
+
+def trailing_buffer(n: int, fields: Sequence[tuple[str, str]] = ROW_FIELDS):
+    """A processor that emits, for each row, the last ``min(n, k)`` rows of
+    its tracker (oldest first) as one array per field, and keeps the last
+    ``n - 1`` rows as state. Output: ``tracker_id`` and ``w_<field>``."""
+    names = [f for f, _ in fields]
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(pdfs)
+        hist = [list(a) for a in state.get] if state.exists else [[] for _ in names]
+        k, m = len(hist[0]), len(pdf)
+        out = {"tracker_id": [key[0]] * m}
+        for i, (f, t) in enumerate(fields):
+            vals = hist[i] + _values(pdf[f], t)
+            out[f"w_{f}"] = [vals[max(0, k + j - n + 1): k + j + 1] for j in range(m)]
+            hist[i] = vals[len(vals) - (n - 1):] if n > 1 else []
+        state.update(tuple(hist))
+        yield pd.DataFrame(out)
+
+    return fn
+
+
+def running_max_flags():
+    """A processor for profile flags: an event advances the snapshot when
+    its device time is later than every earlier kept event of the tracker
+    and than the previous snapshot (``prev_us``). State: the greatest device
+    time so far. Output: ``message_id, profile_updated``."""
+    def fn(key, pdfs, state: GroupState):
+        pdf = _gather(pdfs)
+        best = state.get[0] if state.exists else None
+        flags = []
+        for ev, prev in zip(_values(pdf["event_us"], "bigint"), _values(pdf["prev_us"], "bigint")):
+            bound = max([b for b in (best, prev) if b is not None], default=None)
+            flags.append(bound is None or (ev is not None and ev > bound))
+            if ev is not None:
+                best = ev if best is None else max(best, ev)
+        state.update((best,))
+        yield pd.DataFrame({"message_id": pdf["message_id"].astype("int64"), "profile_updated": flags})
+
+    return fn
+
+
+SILENCE_STATE = "seq bigint, event_us bigint, arrival_us bigint, qualifies boolean, fired boolean"
+SILENCE_OUTPUT = ("tracker_id string, kind string, seq bigint, event_us bigint, arrival_us bigint, "
+                  "qualifies boolean, next_us bigint")
+
+
+def silence_watch(timeout_s: int, speed: int, power: int):
+    """A processor with one event-time timer per tracker.
+
+    For each qualifying event (moving and powered), it emits ``alert`` when
+    the tracker's next arrival is more than ``timeout_s`` later, or when the
+    arrival-time watermark passes ``timeout_s`` after it first. Each micro-
+    batch also emits the tracker's last event as ``open``, so that a finite
+    run can be closed at a reference time."""
+    limit = timeout_s * 1_000_000
+
+    def qualifies(sp, pw) -> bool:
+        return sp is not None and pw is not None and sp > speed and pw > power
+
+    def fn(key, pdfs, state: GroupState):
+        tid = key[0]
+        rows = []
+        if state.hasTimedOut:
+            seq, ev, arr, q, fired = state.get
+            if q and not fired:
+                rows.append((tid, "alert", seq, ev, arr, q, None))
+            state.update((seq, ev, arr, q, True))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SILENCE_OUTPUT.split(", ")])
+            return
+        pdf = _gather(pdfs)
+        last = state.get if state.exists else None
+        for seq, ev, arr, sp, pw in zip(_values(pdf["seq"], "bigint"), _values(pdf["event_us"], "bigint"),
+                                        _values(pdf["arrival_us"], "bigint"),
+                                        _values(pdf["speed"], "int"), _values(pdf["power"], "int")):
+            if last is not None and last[3] and not last[4] and arr - last[2] > limit:
+                rows.append((tid, "alert", last[0], last[1], last[2], True, arr))
+            last = (seq, ev, arr, qualifies(sp, pw), False)
+        rows.append((tid, "open", last[0], last[1], last[2], last[3], None))
+        state.update(last)
+        state.setTimeoutTimestamp(int((last[2] + limit) // 1000) + 1)
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SILENCE_OUTPUT.split(", ")])
+
+    return fn
+
+
+PANE_STATE = ("pane_us bigint, ids array<bigint>, max_event_us bigint, last_seq bigint, "
+              "last_event_us bigint, last_speed int, last_power int, last_key array<bigint>")
+PANE_OUTPUT = ("tracker_id string, kind string, pane_us bigint, ids array<bigint>, "
+               "max_event_us bigint, last_seq bigint, last_event_us bigint, last_speed int, "
+               "last_power int")
+
+
+def pane_watch(period_s: int):
+    """A processor that groups a tracker's arrivals into ``period_s`` panes.
+
+    A pane is emitted as ``closed`` once an arrival falls in a later pane or
+    the arrival-time watermark passes its end; the pane still open at the end
+    of each micro-batch is emitted as ``open`` (superseded by later rows)."""
+    period = period_s * 1_000_000
+    cols = [c.split()[0] for c in PANE_OUTPUT.split(", ")]
+
+    def row(tid, kind, p):
+        return (tid, kind, p[0], list(p[1]), p[2], p[3], p[4], p[5], p[6])
+
+    def fn(key, pdfs, state: GroupState):
+        tid = key[0]
+        if state.hasTimedOut:
+            p = state.get
+            state.remove()
+            yield pd.DataFrame([row(tid, "closed", p)], columns=cols)
+            return
+        pdf = _gather(pdfs)
+        cur = list(state.get) if state.exists else None
+        out = []
+        for seq, ev, arr, sp, pw, tp, to in zip(
+                _values(pdf["seq"], "bigint"), _values(pdf["event_us"], "bigint"),
+                _values(pdf["arrival_us"], "bigint"), _values(pdf["speed"], "int"),
+                _values(pdf["power"], "int"), _values(pdf["topic_partition"], "int"),
+                _values(pdf["topic_offset"], "bigint")):
+            pane = (arr // period) * period
+            if cur is not None and pane != cur[0]:
+                out.append(row(tid, "closed", cur))
+                cur = None
+            if cur is None:
+                cur = [pane, [], None, None, None, None, None, None]
+            cur[1] = list(cur[1]) + [seq]
+            cur[2] = ev if cur[2] is None else (cur[2] if ev is None else max(cur[2], ev))
+            if cur[3] is None or seq > cur[3]:
+                cur[3], cur[4], cur[5], cur[6] = seq, ev, sp, pw
+            cur[7] = [arr, tp, to]
+        out.append(row(tid, "open", cur))
+        state.update(tuple(cur))
+        state.setTimeoutTimestamp(int((cur[0] + period) // 1000) + 1)
+        yield pd.DataFrame(out, columns=cols)
+
+    return fn
+
+
+SNAPSHOT_FIELDS = ("fuel", "power", "speed", "latitude", "longitude", "gsm_signal", "gps_satellites")
+SNAPSHOT_STATE = ("fuel int, power int, speed int, latitude double, longitude double, "
+                  "gsm_signal int, gps_satellites int, online boolean, last_event_us bigint, "
+                  "last_event_id bigint, ins_us bigint, upd_us bigint, known boolean")
+SNAPSHOT_OUTPUT = "tracker_id string, " + SNAPSHOT_STATE
+
+
+def snapshot_keeper():
+    """A processor that keeps each tracker's snapshot row from its events and
+    lost-signal alerts, in arrival order (an alert after an event on equal
+    times). Rows of the previous snapshot arrive joined to each input row as
+    ``prev_*``. Emits every tracker it touched."""
+    names = [c.split()[0] for c in SNAPSHOT_STATE.split(", ")]
+
+    def fn(key, pdfs, state: GroupState):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pdf.sort_values(["arrival_us", "is_alert", "topic_partition", "topic_offset"],
+                              kind="mergesort").reset_index(drop=True)
+        if state.exists:
+            cur = dict(zip(names, state.get))
+        else:
+            p = pdf.iloc[0]
+            known = bool(p["prev_known"]) if not pd.isna(p["prev_known"]) else False
+            cur = {n: None for n in names}
+            if known:
+                for f in SNAPSHOT_FIELDS:
+                    cur[f] = _values(pdf[f"prev_{f}"].iloc[:1], "double" if f in (
+                        "latitude", "longitude") else "int")[0]
+                for f in ("online", "last_event_us", "last_event_id", "ins_us", "upd_us"):
+                    v = pdf[f"prev_{f}"].iloc[0]
+                    cur[f] = None if pd.isna(v) else (bool(v) if f == "online" else int(v))
+            cur["known"] = known
+        recs = pdf.to_dict("records")
+        for r in recs:
+            if bool(r["is_alert"]):
+                if cur["known"]:
+                    cur["online"] = False
+                continue
+            ev = None if pd.isna(r["event_us"]) else int(r["event_us"])
+            arr = int(r["arrival_us"])
+            if not cur["known"]:
+                for f in SNAPSHOT_FIELDS:
+                    cur[f] = None if pd.isna(r[f]) else (float(r[f]) if f in ("latitude", "longitude")
+                                                         else int(r[f]))
+                cur.update(online=True, last_event_us=ev, last_event_id=int(r["seq"]), ins_us=arr,
+                           upd_us=None, known=True)
+            elif cur["last_event_us"] is None or (ev is not None and ev > cur["last_event_us"]):
+                for f in SNAPSHOT_FIELDS:
+                    cur[f] = None if pd.isna(r[f]) else (float(r[f]) if f in ("latitude", "longitude")
+                                                         else int(r[f]))
+                cur.update(online=True, last_event_us=ev, last_event_id=int(r["seq"]), upd_us=arr)
+        state.update(tuple(cur[n] for n in names))
+        if cur["known"]:
+            yield pd.DataFrame([[key[0]] + [cur[n] for n in names]],
+                               columns=["tracker_id"] + names)
+
+    return fn
