@@ -86,3 +86,15 @@ def test_approx_lag_quantiles_rank_error(spark, request, which):
             hi = sum(1 for x in vals if x <= v + 1e-9)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_written_documents_one_per_request(spark, odd):
+    from trackwise.plans.common import fresh_output
+    from trackwise.operators import tracks as Q
+    from trackwise.sources.tables import read_table
+    t = Q.tracks(read_table(spark, odd, "track_requests"), read_table(spark, odd, "tracker_events"))
+    path = fresh_output(spark, "test_docs")
+    Fl.write_geojson_documents(t, path)
+    docs = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    assert sorted(d["request_id"] for d in docs) == sorted(r.request_id for r in t.collect())
+    assert all(d["track"]["type"] == "FeatureCollection" for d in docs)

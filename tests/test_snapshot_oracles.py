@@ -21,3 +21,28 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     root = request.getfixturevalue(which)
     assert compare(job(spark, root), sql, root) >= 0
+
+
+def test_incremental_versions_restart_and_law(spark, sf01):
+    """Stopping after some days and rerunning gives the same versions, and
+    each tracker's last version equals the merge over the whole table."""
+    from pyspark.sql import functions as F
+    from trackwise.operators import state as S
+    from trackwise.plans.common import fresh_output, telemetry
+    from trackwise.sources.tables import read_table
+    prev = read_table(spark, sf01, "tracker_state")
+    t = telemetry(spark, sf01)
+    out = fresh_output(spark, "test_incremental")
+    J.roll_snapshot_by_day(spark, prev, t.filter(F.to_date("arrival_dt") <= "2024-05-10"), out)
+    got = J.roll_snapshot_by_day(spark, prev, t, out)
+    once = J.roll_snapshot_by_day(spark, prev, t, fresh_output(spark, "test_incremental_once"))
+    cols = ["version_date", "tracker_id", "last_event_dt", "last_event_id", "ins_dt", "upd_dt"]
+    def key(r):
+        return tuple(str(r[c]) for c in cols)
+    assert sorted(map(key, got.collect())) == sorted(map(key, once.collect()))
+    final = J.snapshot_as_of(spark, prev, out + "/versions", "2099-01-01")
+    merged = S.merge_snapshot(prev, S.latest_state(t))
+    snap_cols = list(J.SNAPSHOT_OUTPUT)
+    def k2(r):
+        return tuple(str(r[c]) for c in snap_cols)
+    assert sorted(map(k2, final.collect())) == sorted(map(k2, merged.select(*snap_cols).collect()))

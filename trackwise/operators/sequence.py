@@ -8,16 +8,18 @@ hold a large share of all rows. So a key with more than ``hot_rows`` rows is
 cut into pieces ("chunks") of about ``chunk_rows`` rows along its order, and
 each chunk gets the few rows it needs from the chunks before or after it:
 
-1. A count, min and max per key (a map-side combined aggregate) finds the
-   hot keys and gives each a chunk span; this table has at most
-   ``rows / hot_rows`` entries, and adaptive execution broadcasts it only when
-   its measured size is small.
+1. A count, min and max per key (a map-side combined aggregate over two
+   columns) finds the hot keys and gives each a chunk span. At most
+   ``rows / hot_rows`` keys can be hot; up to ``max_hot_keys`` of them are
+   collected and broadcast (a proven size bound), and the scans that need
+   only hot rows filter on their ids, which Parquet pushes down. With more
+   hot keys, the statistics are joined without collecting them.
 2. The frames are computed per ``(key, chunk)``.
 3. The last ``n - 1`` rows of every hot chunk (a per-group top-k that Spark
    limits before the shuffle) are chained per key into a small "halo" table
    that completes the first rows of the following chunk.
 
-Keys below the threshold have a single chunk and go straight through step 2.
+When no key is hot, the frames are plain window functions over the key.
 ``position`` must be a bigint that never decreases along ``order``.
 """
 
@@ -35,6 +37,7 @@ class SkewSplit:
 
     hot_rows: int = 20_000_000
     chunk_rows: int = 5_000_000
+    max_hot_keys: int = 10_000
 
 
 DEFAULT_SPLIT = SkewSplit()
@@ -51,21 +54,51 @@ def _pos(position: str | Column) -> Column:
     return F.col(position) if isinstance(position, str) else position
 
 
-def assign_chunks(df: DataFrame, key: str, position: str | Column, split: SkewSplit) -> DataFrame:
-    """Adds ``_chunk`` (0 for ordinary keys) and ``_hot``."""
+def _stats(df: DataFrame, key: str, pos: Column, split: SkewSplit) -> DataFrame:
+    return (df.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+            .filter(F.col("_n") > F.lit(split.hot_rows))
+            .select(key, "_lo",
+                    F.greatest(F.lit(1).cast("bigint"),
+                               F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split.chunk_rows)
+                                      / F.col("_n")).cast("bigint")).alias("_span")))
+
+
+@dataclass
+class _Plan:
+    stats: DataFrame           # hot keys with their chunk origin and span
+    hot_filter: Column | None  # a pushable predicate selecting hot rows
+
+
+def plan_split(df: DataFrame, key: str, position: str | Column,
+               split: SkewSplit | None) -> _Plan | None:
+    """Finds the hot keys; None when there are none (or no split asked)."""
+    if split is None:
+        return None
+    stats = _stats(df, key, _pos(position), split)
+    rows = stats.limit(split.max_hot_keys + 1).collect()
+    if not rows:
+        return None
+    if len(rows) <= split.max_hot_keys:
+        small = df.sparkSession.createDataFrame(rows, stats.schema)
+        return _Plan(F.broadcast(small), F.col(key).isin([r[key] for r in rows]))
+    return _Plan(stats, None)
+
+
+def assign_chunks(df: DataFrame, key: str, position: str | Column, plan: _Plan,
+                  only_hot: bool = False) -> DataFrame:
+    """Adds ``_chunk`` (0 for ordinary keys) and ``_hot``; with ``only_hot``,
+    keeps the hot keys' rows only."""
     pos = _pos(position)
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-             .filter(F.col("_n") > F.lit(split.hot_rows))
-             .select(key, "_lo",
-                     F.greatest(F.lit(1).cast("bigint"),
-                                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split.chunk_rows)
-                                       / F.col("_n")).cast("bigint")).alias("_span")))
-    return (df.join(stats, key, "left")
-            .withColumn(_HOT, F.col("_span").isNotNull())
-            .withColumn(_CHUNK, F.when(F.col(_HOT), F.floor((pos - F.col("_lo")) / F.col("_span")))
-                        .otherwise(F.lit(0)).cast("bigint"))
-            .drop("_lo", "_span"))
+    src = df
+    if only_hot and plan.hot_filter is not None:
+        src = df.filter(plan.hot_filter)
+    out = (src.join(plan.stats, key, "inner" if only_hot else "left")
+           .withColumn(_HOT, F.col("_span").isNotNull())
+           .withColumn(_CHUNK, F.when(F.col(_HOT), F.floor((pos - F.col("_lo")) / F.col("_span")))
+                       .otherwise(F.lit(0)).cast("bigint"))
+           .drop("_lo", "_span"))
+    return out
 
 
 def trailing(df: DataFrame, key: str, order: Sequence[str], position: str | Column, n: int,
@@ -74,11 +107,12 @@ def trailing(df: DataFrame, key: str, order: Sequence[str], position: str | Colu
     to and including this one (``k`` its 1-based position), oldest first."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    if split is None:
+    plan = plan_split(df, key, position, split)
+    if plan is None:
         w = Window.partitionBy(key).orderBy(*_cols(order)).rowsBetween(-(n - 1), 0)
         return df.withColumn(out, F.collect_list(item).over(w))
 
-    c = assign_chunks(df, key, position, split)
+    c = assign_chunks(df, key, position, plan)
     pk = [key, _CHUNK]
     w = Window.partitionBy(*pk).orderBy(*_cols(order))
     d = (c.withColumn(out, F.collect_list(item).over(w.rowsBetween(-(n - 1), 0)))
@@ -87,7 +121,7 @@ def trailing(df: DataFrame, key: str, order: Sequence[str], position: str | Colu
         return d.drop("_rn", _CHUNK, _HOT)
 
     desc = [F.col(o).desc() for o in order]
-    tails = (c.filter(F.col(_HOT))
+    tails = (assign_chunks(df, key, position, plan, only_hot=True)
              .withColumn("_rd", F.row_number().over(Window.partitionBy(*pk).orderBy(*desc)))
              .filter(F.col("_rd") <= n - 1)
              .select(key, _CHUNK, *order, "_rd", item.alias("_item")))
@@ -112,16 +146,17 @@ def prior_max(df: DataFrame, key: str, order: Sequence[str], position: str | Col
               value: str, out: str, split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Adds ``out``: the greatest ``value`` of the key's strictly earlier rows
     (nulls skipped; null when there is none)."""
-    if split is None:
+    plan = plan_split(df, key, position, split)
+    if plan is None:
         w = Window.partitionBy(key).orderBy(*_cols(order)).rowsBetween(
             Window.unboundedPreceding, -1)
         return df.withColumn(out, F.max(value).over(w))
 
-    c = assign_chunks(df, key, position, split)
+    c = assign_chunks(df, key, position, plan)
     pk = [key, _CHUNK]
     w = Window.partitionBy(*pk).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     d = c.withColumn(out, F.max(value).over(w))
-    before = (c.filter(F.col(_HOT)).groupBy(*pk).agg(F.max(value).alias("_cmax"))
+    before = (assign_chunks(df, key, position, plan, only_hot=True).groupBy(*pk).agg(F.max(value).alias("_cmax"))
               .withColumn("_before", F.max("_cmax").over(
                   Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)))
               .select(*pk, "_before"))
@@ -133,13 +168,14 @@ def prior_max(df: DataFrame, key: str, order: Sequence[str], position: str | Col
 def following(df: DataFrame, key: str, order: Sequence[str], position: str | Column,
               item: Column, out: str, split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Adds ``out``: the ``item`` of the key's next row, null for the last."""
-    if split is None:
+    plan = plan_split(df, key, position, split)
+    if plan is None:
         return df.withColumn(out, F.lead(item).over(Window.partitionBy(key).orderBy(*_cols(order))))
 
-    c = assign_chunks(df, key, position, split)
+    c = assign_chunks(df, key, position, plan)
     pk = [key, _CHUNK]
     d = c.withColumn(out, F.lead(item).over(Window.partitionBy(*pk).orderBy(*_cols(order))))
-    heads = (c.filter(F.col(_HOT))
+    heads = (assign_chunks(df, key, position, plan, only_hot=True)
              .withColumn("_ra", F.row_number().over(Window.partitionBy(*pk).orderBy(*_cols(order))))
              .filter(F.col("_ra") == 1)
              .select(key, _CHUNK, item.alias("_head"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trackwise.operators import state as S
 from trackwise.plans.common import stable_output, telemetry
@@ -236,34 +236,63 @@ def day_winners(t: DataFrame) -> DataFrame:
                     F.lit(True).alias("online"))
 
 
-def roll_snapshot_by_day(spark: SparkSession, previous: DataFrame, t: DataFrame, out: str) -> DataFrame:
-    """Rolls ``previous`` forward one arrival day at a time.
-
-    The per-day winners are aggregated once and written under ``out``; then,
-    for each arrival day in order, the last snapshot version is merged with
-    that day's winners and written as the day's version, with ``changed``
-    marking rows replaced or added that day. Versions already complete under
-    ``out`` are reused, so a stopped run resumes after its last written
-    version. Returns the changed rows of every version."""
-    winners_path = f"{out}/day_winners"
-    if not fs.is_complete(spark, winners_path):
-        day_winners(t).write.mode("overwrite").partitionBy("version_date").parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
-    days = sorted(r[0] for r in winners.select("version_date").distinct().collect())
-    current = previous.select(*SNAPSHOT_OUTPUT)
+def roll_snapshot_by_day(spark: SparkSession, previous: DataFrame, t: DataFrame,
+                         out: str) -> DataFrame:
+    """Rolls ``previous`` forward one arrival day at a time and writes, per
+    day, the rows that day changed as a version folder
+    (``versions/version_date=D``). Returns every version's rows.
+
+    All days are computed in one pass: each tracker's winner per arrival
+    day (a map-side combined aggregate), then a running maximum of device
+    time over the tracker's days (a window over at most one row per day).
+    A day's winner changes the snapshot when it is strictly newer than that
+    maximum and than the previous snapshot. Days already written are kept:
+    a rerun continues from the last written version, merged into
+    ``previous``, and rewrites only later days (dynamic partition
+    overwrite, so a retried write replaces its own days)."""
     versions = f"{out}/versions"
-    for day in days:
-        vpath = f"{versions}/version_date={day.isoformat()}"
-        if not fs.is_complete(spark, vpath):
-            todays = winners.filter(F.col("version_date") == F.lit(day)).drop("version_date")
-            merged = S.merge_snapshot(current, todays)
-            (merged.select(*SNAPSHOT_OUTPUT, F.col("replaced").alias("changed"))
-             .write.mode("overwrite").parquet(vpath))
-        current = spark.read.parquet(vpath).select(*SNAPSHOT_OUTPUT)
-    if not days:
-        return spark.createDataFrame([], "version_date date, tracker_id string").select(
-            "version_date", "tracker_id")
-    return spark.read.parquet(versions).filter(F.col("changed"))
+    done = sorted(d.split("=", 1)[1] for d in fs.list_dirs(spark, versions) if d.startswith("version_date="))
+    state = previous.select(*SNAPSHOT_OUTPUT)
+    winners = day_winners(t)
+    if done and fs.is_complete(spark, versions):
+        written = spark.read.parquet(versions)
+        last = written.withColumn("_r", F.row_number().over(
+            Window.partitionBy("tracker_id").orderBy(F.col("version_date").desc())))
+        last = last.filter(F.col("_r") == 1).select(*SNAPSHOT_OUTPUT)
+        state = last.unionByName(state.join(last.select("tracker_id"), "tracker_id", "left_anti"))
+        winners = winners.filter(F.col("version_date") > F.lit(done[-1]).cast("date"))
+    w = Window.partitionBy("tracker_id").orderBy("version_date")
+    seq = (winners
+           .withColumn("_prior", F.max("last_event_dt").over(
+               w.rowsBetween(Window.unboundedPreceding, -1)))
+           .withColumn("_first_ins", F.first("ins_dt").over(w))
+           .withColumn("_first_day", F.min("version_date").over(Window.partitionBy("tracker_id"))))
+    prev = state.select("tracker_id", F.col("last_event_dt").alias("_state_dt"),
+                        F.col("ins_dt").alias("_state_ins"), F.lit(True).alias("_known"))
+    j = seq.join(prev, "tracker_id", "left")
+    bound = F.greatest(F.col("_prior"), F.col("_state_dt"))
+    changed = bound.isNull() | (F.col("last_event_dt") > bound)
+    known_before = F.coalesce(F.col("_known"), F.lit(False)) | (
+        F.col("version_date") > F.col("_first_day"))
+    rows = (j.filter(changed)
+            .withColumn("ins_dt", F.coalesce(F.col("_state_ins"), F.col("_first_ins")))
+            .withColumn("upd_dt", F.when(known_before, F.col("last_arrival_dt"))
+                        .otherwise(F.col("upd_dt")))
+            .select(*SNAPSHOT_OUTPUT, "version_date"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version_date").parquet(versions))
+    return spark.read.parquet(versions)
+
+
+def snapshot_as_of(spark: SparkSession, previous: DataFrame, versions: str, day) -> DataFrame:
+    """The full snapshot after the versions up to ``day``: the latest
+    version row of each tracker, else its previous row."""
+    v = spark.read.parquet(versions).filter(F.col("version_date") <= F.lit(day).cast("date"))
+    last = (v.withColumn("_r", F.row_number().over(
+        Window.partitionBy("tracker_id").orderBy(F.col("version_date").desc())))
+        .filter(F.col("_r") == 1).select(*SNAPSHOT_OUTPUT))
+    return last.unionByName(previous.select(*SNAPSHOT_OUTPUT).join(
+        last.select("tracker_id"), "tracker_id", "left_anti"))
 
 
 def incremental_snapshot_by_day(spark: SparkSession, root: str) -> DataFrame:

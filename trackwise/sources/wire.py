@@ -65,13 +65,20 @@ def _non_text_field(payload: Column) -> Column:
     return payload.rlike(_NON_TEXT)
 
 
+def _parse_once(raw: DataFrame, parsed: Column) -> DataFrame:
+    """Adds ``_p``, the parsed payload, evaluated once per row. The
+    one-element ``explode`` keeps the optimizer from copying the parser into
+    every later filter and field reference."""
+    return raw.select("*", F.explode(F.array(parsed)).alias("_p"))
+
+
 def parse_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``wire`` (the parsed event struct) and ``decode_reason``."""
-    parsed = F.from_json(F.col(payload), _with_corrupt(WIRE_EVENT), _OPTIONS)
-    d = raw.withColumn("_p", parsed)
+    """Adds ``wire`` (the parsed event struct; its extra ``_corrupt_record``
+    field is to be ignored) and ``decode_reason``."""
+    d = _parse_once(raw, F.from_json(F.col(payload), _with_corrupt(WIRE_EVENT), _OPTIONS))
     extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload))
     return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
-            .withColumn("wire", F.col("_p").dropFields(_CORRUPT)).drop("_p"))
+            .withColumnRenamed("_p", "wire"))
 
 
 def decode_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
@@ -86,12 +93,11 @@ def decode_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
 def parse_alerts(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``wire`` (the parsed alert struct) and ``decode_reason``. An alert
     type other than the four known ones, in exact case, fails decoding."""
-    parsed = F.from_json(F.col(payload), _with_corrupt(WIRE_ALERT), _OPTIONS)
-    d = raw.withColumn("_p", parsed)
+    d = _parse_once(raw, F.from_json(F.col(payload), _with_corrupt(WIRE_ALERT), _OPTIONS))
     bad_type = F.col("_p.triggerType").isNotNull() & ~F.col("_p.triggerType").isin(*ALERT_TYPES)
     extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload)) | bad_type
     return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
-            .withColumn("wire", F.col("_p").dropFields(_CORRUPT)).drop("_p"))
+            .withColumnRenamed("_p", "wire"))
 
 
 def decode_alerts(raw: DataFrame, payload: str = "payload") -> DataFrame:
