@@ -26,7 +26,9 @@ from trackwise.params import SIGNAL_LOST, DataGapParams, FuelJumpParams, PowerLo
 from trackwise.plans.common import fresh_output
 from trackwise.schemas import MEASURES
 from trackwise.sources import wire as Wr
-from trackwise.sources.messages import telemetry_from_messages, telemetry_messages_decoded
+from trackwise.operators.windows import trailing_windows
+from trackwise.sources.messages import (ARRIVAL_ORDER, arrival_position, telemetry_from_messages,
+                                        telemetry_messages_decoded)
 from trackwise.sources.tables import read_table, table_path
 from trackwise.sources.topics import publish
 from trackwise.streaming import processors as P
@@ -102,49 +104,77 @@ def kept_telemetry(raw: DataFrame) -> DataFrame:
                     _us("event_dt").alias("event_us"), _us("arrival_dt").alias("arrival_us"))
 
 
-def stream_windows(t: DataFrame, n: int) -> DataFrame:
-    """Stream form of trailing windows: each event with the last
-    ``min(n, k)`` events of its tracker as ``window`` (structs as in batch)."""
-    cols = [f for f, _ in P.ROW_FIELDS] + ["topic_partition", "topic_offset"]
-    w = (t.select(*cols).groupBy("tracker_id")
-         .applyInPandasWithState(P.trailing_buffer(n), f"tracker_id string, {P.window_schema()}",
-                                 P.window_schema(), "append", GroupStateTimeout.NoTimeout))
+# --- detectors as streams --------------------------------------------------
+#
+# Count-window rules run per micro-batch on the JVM: the batch's events are
+# joined by the last ``n - 1`` events of each tracker kept from earlier
+# batches (a small state table written per batch id), the batch form of the
+# trailing windows and rules is applied, and the new state is written for the
+# next batch. A retried batch reads the same state version and overwrites its
+# own output, so a restart neither loses nor repeats alerts.
 
-    def item(x, i):
-        def at(f):
-            return F.col(f"w_{f}")[i]
-        return F.struct(x.alias("seq"), at("tracker_id").alias("tracker_id"),
-                        at("source_type").alias("source_type"),
-                        _from_us(at("event_us")).alias("event_dt"),
-                        _from_us(at("arrival_us")).alias("arrival_dt"),
-                        at("latitude").alias("latitude"), at("longitude").alias("longitude"),
-                        at("speed").alias("speed"), at("fuel").alias("fuel"),
-                        at("power").alias("power"), at("gsm_signal").cast("short").alias("gsm_signal"),
-                        at("gps_satellites").cast("short").alias("gps_satellites"))
+STATE_COLUMNS = ("message_id", "seq", "tracker_id", "source_type", "event_dt", "arrival_dt",
+                 "latitude", "longitude", "speed", "fuel", "power", "gsm_signal", "gps_satellites",
+                 "arrival_ts", "topic_partition", "topic_offset")
 
-    return w.select("tracker_id", F.transform("w_seq", item).alias("window"))
 
+def _last_version(spark: SparkSession, folder: str, below: int) -> str | None:
+    from trackwise.sources import fs
+    ids = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, folder) if d.startswith("batch_id=")]
+    ids = [i for i in sorted(ids) if i < below and fs.is_complete(spark, f"{folder}/batch_id={i}")]
+    return f"{folder}/batch_id={ids[-1]}" if ids else None
 
-def _rule_stream(t: DataFrame, n: int, rule, extras=()) -> DataFrame:
-    return D._apply(stream_windows(t, n), rule, extras, keep_window=True)
 
+def windowed_batches(out: str, n: int, emit):
+    """A ``foreachBatch`` function: windows of ``n`` events over the kept
+    state and the batch, handed to ``emit(windows_of_new_events, batch_id)``;
+    then the last ``n - 1`` events per tracker are kept as the next state."""
+    state_dir = f"{out}/_state"
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cur = batch.select(*STATE_COLUMNS).withColumn("_new", F.lit(True)).persist()
+        prev_path = _last_version(spark, state_dir, batch_id)
+        both = cur
+        if prev_path:
+            prev = spark.read.parquet(prev_path).select(*STATE_COLUMNS).withColumn("_new", F.lit(False))
+            both = prev.unionByName(cur)
+        tw = trailing_windows(both, n, "window", order=ARRIVAL_ORDER, position=arrival_position())
+        emit(tw.filter(F.col("_new")), batch_id)
+        keep = max(n - 1, 1)
+        desc = [F.col(c).desc() for c in ARRIVAL_ORDER]
+        state = (both.withColumn("_r", F.row_number().over(Window.partitionBy("tracker_id").orderBy(*desc)))
+                 .filter(F.col("_r") <= keep).select(*STATE_COLUMNS))
+        state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        cur.unpersist()
+
+    return fn
+
+
+def _emit_rule(out: str, rule_fn, extras=()):
+    def emit(tw: DataFrame, batch_id: int) -> None:
+        cond, cols, extra = rule_fn(F.col("window"))
+        allc = {**cols, **extra}
+        names = list(D.ALERT_COLUMNS) + list(extras)
+        (tw.filter(cond).select(*[allc[k].alias(k) for k in names])
+         .write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}"))
+    return emit
 
-# --- detectors as streams --------------------------------------------------
 
 def start_fuel_jump(raw: DataFrame, out: str, p: FuelJumpParams = FuelJumpParams()) -> StreamingQuery:
-    a = _rule_stream(kept_telemetry(raw), p.n, D.fuel_jump_rule(F.col("window"), p), ("direction",))
-    return _file_sink(a.drop("window"), out, "alerts")
+    fn = windowed_batches(out, p.n, _emit_rule(out, lambda w: D.fuel_jump_rule(w, p), ("direction",)))
+    return _batch_sink(kept_telemetry(raw), out, "fuel", fn)
 
 
 def start_power_lost(raw: DataFrame, out: str, p: PowerLostParams = PowerLostParams()) -> StreamingQuery:
-    a = _rule_stream(kept_telemetry(raw), p.n, D.power_lost_rule(F.col("window"), p))
-    return _file_sink(a.drop("window"), out, "alerts")
+    fn = windowed_batches(out, p.n, _emit_rule(out, lambda w: D.power_lost_rule(w, p)))
+    return _batch_sink(kept_telemetry(raw), out, "power", fn)
 
 
 def start_data_gap(raw: DataFrame, out: str, p: DataGapParams = DataGapParams()) -> StreamingQuery:
-    a = _rule_stream(kept_telemetry(raw), 2, D.data_gap_rule(F.col("window"), p),
-                     ("gap_s", "distance_m"))
-    return _file_sink(a.drop("window"), out, "alerts")
+    fn = windowed_batches(out, 2, _emit_rule(out, lambda w: D.data_gap_rule(w, p),
+                                              ("gap_s", "distance_m")))
+    return _batch_sink(kept_telemetry(raw), out, "gap", fn)
 
 
 def _run_table_stream(spark: SparkSession, root: str, job: str, start, table: str = "telemetry_messages",
@@ -287,18 +317,22 @@ def _publish_alerts(topic_folder: str | None, servers: str | None, partitions: i
 def start_detect_alerts(raw: DataFrame, out: str, servers: str | None = None,
                         label: bool = False) -> list[StreamingQuery]:
     """The four wired rules on the telemetry topic: the count-window rules
-    share one keyed buffer of six events; stale panes are watched per
-    tracker. Alerts go to the alert topic partition of their tracker."""
+    share one window of six events per micro-batch; stale panes are watched
+    per tracker. Alerts go to the alert topic partition of their tracker."""
     t = kept_telemetry(raw)
-    win = stream_windows(t, 6)
-    w = F.col("window")
+    publish_batch = _publish_alerts(f"{out}/topic", servers, ALERT_PARTITIONS, label)
     names = list(D.ALERT_COLUMNS) + ["window"]
-    structs = [F.when(cond, F.struct(*[cols[k].alias(k) for k in names]))
-               for cond, cols, _ in (D.data_gap_rule(w), D.fuel_jump_rule(w), D.power_lost_rule(w))]
-    fired = win.select(F.explode(F.filter(F.array(*structs), lambda a: a.isNotNull())).alias("a")
-                       ).select("a.*")
-    q1 = _batch_sink(fired, out, "window_alerts",
-                     _publish_alerts(f"{out}/topic", servers, ALERT_PARTITIONS, label))
+
+    def emit(tw: DataFrame, batch_id: int) -> None:
+        w = F.col("window")
+        structs = [F.when(cond, F.struct(*[cols[k].alias(k) for k in names]))
+                   for cond, cols, _ in (D.data_gap_rule(w), D.fuel_jump_rule(w),
+                                         D.power_lost_rule(w))]
+        fired = (tw.select(F.explode(F.filter(F.array(*structs), lambda a: a.isNotNull())).alias("a"))
+                 .select("a.*"))
+        publish_batch(fired, batch_id)
+
+    q1 = _batch_sink(t, out, "window_alerts", windowed_batches(out, 6, emit))
     q2 = _batch_sink(pane_rows(t), out, "panes", _write_batch(f"{out}/panes"))
     return [q1, q2]
 

@@ -3,8 +3,8 @@
 Spark hands a processor one tracker's rows of a micro-batch, unordered and
 possibly in chunks; each processor gathers them, sorts them by arrival
 (``arrival_us, topic_partition, topic_offset``) and continues from the
-state the previous micro-batch left. The processors only buffer rows; the
-alert rules are applied afterwards as Column expressions.
+state the previous micro-batch left. The processors hold a few values per
+tracker; alert rules stay Column expressions.
 """
 
 from __future__ import annotations
@@ -17,60 +17,27 @@ from pyspark.sql.streaming.state import GroupState
 
 ORDER = ["arrival_us", "topic_partition", "topic_offset"]
 
-#: Fields of a buffered telemetry row and their Spark types. Times travel as
-#: microseconds since 1970-01-01 (zoneless).
-ROW_FIELDS = [
-    ("seq", "bigint"), ("tracker_id", "string"), ("source_type", "string"),
-    ("event_us", "bigint"), ("arrival_us", "bigint"), ("latitude", "double"),
-    ("longitude", "double"), ("speed", "int"), ("fuel", "int"), ("power", "int"),
-    ("gsm_signal", "int"), ("gps_satellites", "int"),
-]
 _INT = {"bigint", "int"}
 
 
 def _values(series: pd.Series, kind: str) -> list:
     """Plain Python values with None for missing ones."""
-    out = []
-    for v in series.tolist():
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            out.append(None)
-        elif kind in _INT:
-            out.append(int(v))
-        elif kind == "double":
-            out.append(float(v))
-        else:
-            out.append(v)
-    return out
+    if kind in _INT:
+        if series.dtype.kind in "iu":
+            return series.tolist()
+        return [None if v is None or v != v else int(v) for v in series.tolist()]
+    if kind == "double":
+        return [None if v is None or v != v else float(v) for v in series.tolist()]
+    return [None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+            for v in series.tolist()]
 
 
 def _gather(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(ORDER, kind="mergesort").reset_index(drop=True)
-
-
-def window_schema(fields: Sequence[tuple[str, str]] = ROW_FIELDS) -> str:
-    return ", ".join(f"w_{f} array<{t}>" for f, t in fields)
-
-
-def trailing_buffer(n: int, fields: Sequence[tuple[str, str]] = ROW_FIELDS):
-    """A processor that emits, for each row, the last ``min(n, k)`` rows of
-    its tracker (oldest first) as one array per field, and keeps the last
-    ``n - 1`` rows as state. Output: ``tracker_id`` and ``w_<field>``."""
-    names = [f for f, _ in fields]
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _gather(pdfs)
-        hist = [list(a) for a in state.get] if state.exists else [[] for _ in names]
-        k, m = len(hist[0]), len(pdf)
-        out = {"tracker_id": [key[0]] * m}
-        for i, (f, t) in enumerate(fields):
-            vals = hist[i] + _values(pdf[f], t)
-            out[f"w_{f}"] = [vals[max(0, k + j - n + 1): k + j + 1] for j in range(m)]
-            hist[i] = vals[len(vals) - (n - 1):] if n > 1 else []
-        state.update(tuple(hist))
-        yield pd.DataFrame(out)
-
-    return fn
+    parts = list(pdfs)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(ORDER, kind="mergesort")
+    return pdf.reset_index(drop=True)
 
 
 def running_max_flags():
