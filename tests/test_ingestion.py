@@ -100,6 +100,7 @@ def test_alert_topic_partitions(spark, request, which):
 
 
 def test_java_hash_of_unusual_text(spark):
+    # made-up ids with odd characters, for the test
     samples = ["", "a", "353173060726716", "TRK-000-000011-AB2521", " x\t", "Ünïcödé", "😀 car"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     from trackwise.functions.hashing import java_string_hash
@@ -198,6 +199,7 @@ def test_replay_round_trip(spark, request, which):
 
 
 def test_render_event_text(spark):
+    # a made-up event, for the test
     df = spark.createDataFrame([("353173060726716",)], "t string")
     from pyspark.sql import functions as F
     e = F.struct(F.col("t").alias("trackerId"), F.lit("GPSTracker").alias("sourceType"),

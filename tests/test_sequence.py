@@ -1,4 +1,5 @@
-"""Split sequences equal plain window functions, whatever the split."""
+"""Split sequences equal plain window functions, whatever the split. The
+random keys and values are made up for the tests."""
 
 import random
 
@@ -71,3 +72,23 @@ def test_legs_on_stored_events_with_split(spark, odd):
     a = sorted(tuple(r[c] for c in cols) for r in legs(t, split=SkewSplit(40, 11)).collect())
     b = sorted(tuple(r[c] for c in cols) for r in legs(t, split=None).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_ranked(frame, split):
+    from trackwise.operators.sequence import ranked
+    got = ranked(frame, "k", ["seq"], "seq", "r", split)
+    want = ranked(frame, "k", ["seq"], "seq", "r", None)
+    a = sorted(((r.k, r.seq, r.r) for r in got.collect()), key=repr)
+    b = sorted(((r.k, r.seq, r.r) for r in want.collect()), key=repr)
+    assert a == b
+
+
+def test_history_ranks_with_split(spark, sf01):
+    from trackwise.operators import tracks as Q
+    from trackwise.sources.tables import read_table
+    req, ev = read_table(spark, sf01, "track_requests"), read_table(spark, sf01, "tracker_events")
+    a = sorted((r.request_id, r.event_id, r.position) for r in
+               Q.history_since(req, ev, SkewSplit(300, 97)).collect())
+    b = sorted((r.request_id, r.event_id, r.position) for r in Q.history_since(req, ev, None).collect())
+    assert a == b

@@ -185,3 +185,25 @@ def following(df: DataFrame, key: str, order: Sequence[str], position: str | Col
     return (d.join(heads, pk, "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_head")))
             .drop("_head", _CHUNK, _HOT))
+
+
+def ranked(df: DataFrame, key: str, order: Sequence[str], position: str | Column, out: str,
+           split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
+    """Adds ``out``: the 1-based rank of each row within its key by
+    ``order``. A hot key is ranked per chunk and each chunk adds the number
+    of rows of the key's earlier chunks (a running sum over one small row
+    per chunk)."""
+    plan = plan_split(df, key, position, split)
+    if plan is None:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*_cols(order))))
+    c = assign_chunks(df, key, position, plan)
+    pk = [key, _CHUNK]
+    d = c.withColumn(out, F.row_number().over(Window.partitionBy(*pk).orderBy(*_cols(order))))
+    offsets = (assign_chunks(df, key, position, plan, only_hot=True).groupBy(*pk)
+               .agg(F.count(F.lit(1)).alias("_cn"))
+               .withColumn("_off", F.sum("_cn").over(
+                   Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*pk, F.coalesce("_off", F.lit(0)).alias("_off")))
+    return (d.join(offsets, pk, "left")
+            .withColumn(out, F.col(out) + F.coalesce(F.col("_off"), F.lit(0)))
+            .drop("_off", _CHUNK, _HOT))

@@ -523,11 +523,19 @@ def tracker_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
                        "last_event_dt")
 
 
-def start_hourly_counts(raw: DataFrame, out: str, watermark: str = "10 minutes") -> StreamingQuery:
+def with_event_time(t: DataFrame, delay_s: int = 600, column: str = "event_ts") -> DataFrame:
+    """Adds ``column``, the device time as an instant (zoneless times read as
+    UTC), with a bounded-out-of-orderness watermark of ``delay_s``. For jobs
+    that aggregate by event time; the detectors never use it, so late events
+    are not dropped from them."""
+    ts = F.timestamp_micros(_us("event_dt"))
+    return t.withColumn(column, ts).withWatermark(column, f"{int(delay_s)} seconds")
+
+
+def start_hourly_counts(raw: DataFrame, out: str, delay_s: int = 600) -> StreamingQuery:
     """Telemetry per tracker and event-time hour, finalised once the
     event-time watermark passes the hour."""
-    t = kept_telemetry(raw).withColumn("event_ts", F.col("event_dt").cast("timestamp"))
-    counts = (t.withWatermark("event_ts", watermark)
+    counts = (with_event_time(kept_telemetry(raw), delay_s)
               .groupBy("tracker_id", F.window("event_ts", "1 hour").alias("hour"))
               .agg(F.count(F.lit(1)).alias("events")))
     return _file_sink(counts.select("tracker_id", F.col("hour.start").alias("hour_start"), "events"),
