@@ -18,6 +18,7 @@ from trackwise.operators import state as S
 from trackwise.plans.common import fresh_output
 from trackwise.sources.messages import ARRIVAL_ORDER, arrival_position, telemetry_from_messages
 from trackwise.sources.tables import read_table
+from trackwise.streaming import batches as B
 from trackwise.streaming import jobs as J
 from trackwise.streaming.sources import message_stream
 from tests import wire_model as WM
@@ -50,9 +51,12 @@ def _split_topic(root, name, parts):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     step = -(-t.num_rows // parts)
     files = []
+    base = 1_700_000_000
     for i in range(parts):
         f = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(t.slice(i * step, step), f)
+        # the file source takes new files oldest first: make the order explicit
+        os.utime(f, (base + i, base + i))
         files.append(f)
     return folder, files
 
@@ -105,7 +109,7 @@ def test_stale_stream_across_micro_batches(spark, sf01, tm01):
     folder, files = _split_topic(sf01, "telemetry_messages", 9)
     out = fresh_output(spark, "test_stale_split")
     J.run_until_done(J.start_stale_panes(message_stream(spark, folder, max_files_per_trigger=1), out))
-    got = J.stale_alerts_from_panes(spark.read.parquet(f"{out}/panes"))
+    got = J.stale_alerts_from_panes(B.final_panes(spark, out, f"{out}/panes_closed"))
     cols = ["tracker_id", "seq", "event_dt", "trigger_dt", "window_ids", "trigger_info"]
     assert _keys(got, cols) == _keys(D.signal_lost_stale(tm01), cols)
 
@@ -119,8 +123,12 @@ def test_silence_monitor_equals_batch(spark, sf01, tm01):
 def test_silence_monitor_across_micro_batches(spark, sf01, tm01):
     folder, files = _split_topic(sf01, "telemetry_messages", 7)
     out = fresh_output(spark, "test_silence_split")
-    J.run_until_done(J.start_silence_monitor(message_stream(spark, folder, max_files_per_trigger=1), out))
-    got = J.silence_alerts(spark.read.parquet(f"{out}/watch"), dt.datetime(2024, 6, 1))
+    first = _staged(files, 3)
+    J.run_until_done(J.start_silence_monitor(message_stream(spark, first, max_files_per_trigger=1), out))
+    for f in files[3:]:
+        os.link(f, os.path.join(first, os.path.basename(f)))
+    J.run_until_done(J.start_silence_monitor(message_stream(spark, first, max_files_per_trigger=2), out))
+    got = J.silence_alerts(spark, out, dt.datetime(2024, 6, 1))
     want = D.signal_lost_silence(tm01, dt.datetime(2024, 6, 1), **ORDER)
     cols = ["tracker_id", "seq", "event_dt", "trigger_dt"]
     assert _keys(got, cols) == _keys(want, cols)
@@ -190,3 +198,24 @@ def test_live_alert_counts_and_hourly(spark, sf01):
     assert sum(r.alerts for r in counts) == kept
     hourly = J.hourly_event_counts_stream(spark, sf01)
     assert hourly.count() > 0
+
+
+def test_snapshot_stream_does_not_depend_on_batch_interleaving(spark, sf01, tm01):
+    """The alert topic is read in one micro-batch while telemetry arrives over
+    many: lost-signal alerts are seen before older telemetry."""
+    tfolder, tfiles = _split_topic(sf01, "telemetry_messages", 8)
+    afolder, _ = _split_topic(sf01, "alert_messages", 1)
+    out = fresh_output(spark, "test_snapshot_interleave")
+    prev = read_table(spark, sf01, "tracker_state")
+    t = J.kept_telemetry(message_stream(spark, tfolder, max_files_per_trigger=1))
+    a = J.kept_alerts(message_stream(spark, afolder, max_files_per_trigger=1))
+    sl = a.filter(F.col("reject_reason").isNull() & (F.col("trigger_type") == "SIGNAL_LOST"))
+    J.run_until_done(J.start_snapshot(t, sl, prev, out))
+    got = B.final_snapshot(spark, out, prev, dt.datetime(2024, 5, 1))
+    al = J.kept_alerts(read_table(spark, sf01, "alert_messages")).filter(
+        F.col("reject_reason").isNull()).select(
+        "tracker_id", "trigger_type", utc_wall_time("arrival_ts").alias("trigger_dt"))
+    want = S.refresh_snapshot(prev, tm01, al, dt.datetime(2024, 5, 1))
+    cols = ["tracker_id", "fuel", "power", "speed", "latitude", "longitude", "online", "last_event_dt",
+            "last_event_id"]
+    assert _keys(got, cols) == _keys(want, cols)

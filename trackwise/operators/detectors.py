@@ -232,7 +232,7 @@ def detect_all(t: DataFrame, gap: DataGapParams = DataGapParams(),
     n = max(2, fuel.n, power.n)
     tw = trailing_windows(t, n, "window", order, position, split)
     w = F.col("window")
-    names = list(ALERT_COLUMNS) + ["window"]
+    names = list(ALERT_COLUMNS) + (["window"] if keep_window else [])
     structs = []
     for cond, cols, _ in (data_gap_rule(w, gap), fuel_jump_rule(w, fuel), power_lost_rule(w, power)):
         structs.append(F.when(cond, F.struct(*[cols[k].alias(k) for k in names])))
@@ -243,7 +243,7 @@ def detect_all(t: DataFrame, gap: DataGapParams = DataGapParams(),
         pane_window = panes_with_events(t, panes)
         out = fired.unionByName(pane_window)
     else:
-        out = fired.drop("window").unionByName(panes)
+        out = fired.unionByName(panes)
     return out
 
 

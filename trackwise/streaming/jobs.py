@@ -14,9 +14,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trackwise.functions.hashing import topic_partition
 from trackwise.functions.timefmt import utc_date, utc_wall_time
@@ -26,12 +25,11 @@ from trackwise.params import SIGNAL_LOST, DataGapParams, FuelJumpParams, PowerLo
 from trackwise.plans.common import fresh_output
 from trackwise.schemas import MEASURES
 from trackwise.sources import wire as Wr
-from trackwise.operators.windows import trailing_windows
-from trackwise.sources.messages import (ARRIVAL_ORDER, arrival_position, telemetry_from_messages,
-                                        telemetry_messages_decoded)
+from trackwise.sources.messages import telemetry_from_messages, telemetry_messages_decoded
 from trackwise.sources.tables import read_table, table_path
 from trackwise.sources.topics import publish
-from trackwise.streaming import processors as P
+from trackwise.sources import fs
+from trackwise.streaming import batches as B
 from trackwise.streaming.sources import message_stream
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -41,7 +39,7 @@ SNAPSHOT_SINCE = datetime(2024, 5, 1)
 MONITOR_AS_OF = datetime(2024, 6, 1)
 #: How far arrival times may run out of order across topic partitions before
 #: a timer fires; the watermark trails the latest arrival by this much.
-ARRIVAL_DELAY = "10 minutes"
+ARRIVAL_DELAY_S = 600
 RUN_TIMEOUT_S = 900
 
 
@@ -82,19 +80,10 @@ def _batch_sink(df: DataFrame, out: str, name: str, fn, mode: str = "append") ->
             .queryName(f"{name}_{abs(hash(out)) % 10**8}").trigger(availableNow=True).start())
 
 
-def _write_batch(path: str):
-    """foreachBatch writer: each batch to ``path/batch_id=N``, overwritten on
-    retry."""
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return fn
-
-
-# --- telemetry stream prepared for keyed processors -----------------------
+# --- telemetry stream prepared for keyed state -----------------------------
 
 def kept_telemetry(raw: DataFrame) -> DataFrame:
-    """Kept telemetry messages with times in microseconds for the
-    processors."""
+    """Kept telemetry messages, with times also in microseconds."""
     t = telemetry_from_messages(raw)
     return t.select("message_id", "seq", "tracker_id", "source_type", "event_dt", "arrival_dt",
                     "latitude", "longitude", "speed", "fuel", "power",
@@ -106,49 +95,10 @@ def kept_telemetry(raw: DataFrame) -> DataFrame:
 
 # --- detectors as streams --------------------------------------------------
 #
-# Count-window rules run per micro-batch on the JVM: the batch's events are
-# joined by the last ``n - 1`` events of each tracker kept from earlier
-# batches (a small state table written per batch id), the batch form of the
-# trailing windows and rules is applied, and the new state is written for the
-# next batch. A retried batch reads the same state version and overwrites its
-# own output, so a restart neither loses nor repeats alerts.
-
-STATE_COLUMNS = ("message_id", "seq", "tracker_id", "source_type", "event_dt", "arrival_dt",
-                 "latitude", "longitude", "speed", "fuel", "power", "gsm_signal", "gps_satellites",
-                 "arrival_ts", "topic_partition", "topic_offset")
-
-
-def _last_version(spark: SparkSession, folder: str, below: int) -> str | None:
-    from trackwise.sources import fs
-    ids = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, folder) if d.startswith("batch_id=")]
-    ids = [i for i in sorted(ids) if i < below and fs.is_complete(spark, f"{folder}/batch_id={i}")]
-    return f"{folder}/batch_id={ids[-1]}" if ids else None
-
-
-def windowed_batches(out: str, n: int, emit):
-    """A ``foreachBatch`` function: windows of ``n`` events over the kept
-    state and the batch, handed to ``emit(windows_of_new_events, batch_id)``;
-    then the last ``n - 1`` events per tracker are kept as the next state."""
-    state_dir = f"{out}/_state"
-
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cur = batch.select(*STATE_COLUMNS).withColumn("_new", F.lit(True)).persist()
-        prev_path = _last_version(spark, state_dir, batch_id)
-        both = cur
-        if prev_path:
-            prev = spark.read.parquet(prev_path).select(*STATE_COLUMNS).withColumn("_new", F.lit(False))
-            both = prev.unionByName(cur)
-        tw = trailing_windows(both, n, "window", order=ARRIVAL_ORDER, position=arrival_position())
-        emit(tw.filter(F.col("_new")), batch_id)
-        keep = max(n - 1, 1)
-        desc = [F.col(c).desc() for c in ARRIVAL_ORDER]
-        state = (both.withColumn("_r", F.row_number().over(Window.partitionBy("tracker_id").orderBy(*desc)))
-                 .filter(F.col("_r") <= keep).select(*STATE_COLUMNS))
-        state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-        cur.unpersist()
-
-    return fn
+# Count-window rules run per micro-batch on the JVM (see
+# :mod:`trackwise.streaming.batches`): the batch's events with the last
+# ``n - 1`` events of each tracker kept from earlier batches go through the
+# batch form of the trailing windows and rules.
 
 
 def _emit_rule(out: str, rule_fn, extras=()):
@@ -162,18 +112,17 @@ def _emit_rule(out: str, rule_fn, extras=()):
 
 
 def start_fuel_jump(raw: DataFrame, out: str, p: FuelJumpParams = FuelJumpParams()) -> StreamingQuery:
-    fn = windowed_batches(out, p.n, _emit_rule(out, lambda w: D.fuel_jump_rule(w, p), ("direction",)))
+    fn = B.windowed(out, p.n, _emit_rule(out, lambda w: D.fuel_jump_rule(w, p), ("direction",)))
     return _batch_sink(kept_telemetry(raw), out, "fuel", fn)
 
 
 def start_power_lost(raw: DataFrame, out: str, p: PowerLostParams = PowerLostParams()) -> StreamingQuery:
-    fn = windowed_batches(out, p.n, _emit_rule(out, lambda w: D.power_lost_rule(w, p)))
+    fn = B.windowed(out, p.n, _emit_rule(out, lambda w: D.power_lost_rule(w, p)))
     return _batch_sink(kept_telemetry(raw), out, "power", fn)
 
 
 def start_data_gap(raw: DataFrame, out: str, p: DataGapParams = DataGapParams()) -> StreamingQuery:
-    fn = windowed_batches(out, 2, _emit_rule(out, lambda w: D.data_gap_rule(w, p),
-                                              ("gap_s", "distance_m")))
+    fn = B.windowed(out, 2, _emit_rule(out, lambda w: D.data_gap_rule(w, p), ("gap_s", "distance_m")))
     return _batch_sink(kept_telemetry(raw), out, "gap", fn)
 
 
@@ -208,76 +157,70 @@ def data_gap_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- stale panes ----------------------------------------------------------
 
-def pane_rows(t: DataFrame, p: SignalLostParams = SignalLostParams()) -> DataFrame:
-    cols = ["tracker_id", "seq", "event_us", "arrival_us", "speed", "power", "topic_partition",
-            "topic_offset", "arrival_dt"]
-    return (t.select(*cols, F.col("arrival_ts").alias("arrival_ts_wm"))
-            .withWatermark("arrival_ts_wm", ARRIVAL_DELAY)
-            .groupBy("tracker_id")
-            .applyInPandasWithState(P.pane_watch(p.period_s), P.PANE_OUTPUT, P.PANE_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
 def stale_alerts_from_panes(panes: DataFrame, p: SignalLostParams = SignalLostParams()) -> DataFrame:
-    """The final row of each pane (closed beats open) and the stale rule on
-    it, as alert rows with the batch columns."""
-    rank = F.when(F.col("kind") == "closed", 1).otherwise(0)
-    w = Window.partitionBy("tracker_id", "pane_us").orderBy(rank.desc(), F.col("batch_id").desc(),
-                                                            F.size("ids").desc())
-    final = panes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+    """The stale rule on merged arrival panes, as alert rows with the batch
+    columns."""
     t_end = F.col("pane_us") + F.lit(p.period_s * 1_000_000)
     fire = ((F.col("max_event_us") < t_end - F.lit(p.timeout_s * 1_000_000))
-            & (F.col("last_speed") > p.speed) & (F.col("last_power") > p.power))
-    fired = final.filter(F.coalesce(fire, F.lit(False)))
+            & (F.col("last.speed") > p.speed) & (F.col("last.power") > p.power))
+    fired = panes.filter(F.coalesce(fire, F.lit(False)))
     info = F.format_string("Last EventDt: %s, processingDt: %s",
-                           D.iso_local(_from_us("last_event_us")), D.iso_local(_from_us(t_end)))
+                           D.iso_local(_from_us("last.event_us")), D.iso_local(_from_us(t_end)))
     return fired.select(
-        "tracker_id", F.lit(SIGNAL_LOST).alias("trigger_type"), F.col("last_seq").alias("seq"),
-        _from_us("last_event_us").alias("event_dt"), _from_us(t_end).alias("trigger_dt"),
+        "tracker_id", F.lit(SIGNAL_LOST).alias("trigger_type"), F.col("last.seq").alias("seq"),
+        _from_us("last.event_us").alias("event_dt"), _from_us(t_end).alias("trigger_dt"),
         info.alias("trigger_info"), F.sort_array("ids").alias("window_ids"),
-        D.uuid_text(F.col("tracker_id"), F.lit(SIGNAL_LOST), F.col("last_seq")).alias("trigger_id"))
+        D.uuid_text(F.col("tracker_id"), F.lit(SIGNAL_LOST), F.col("last.seq")).alias("trigger_id"))
+
+
+def _write_closed(path: str):
+    def emit(closed: DataFrame, batch_id: int) -> None:
+        closed.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return emit
 
 
 def start_stale_panes(raw: DataFrame, out: str, p: SignalLostParams = SignalLostParams()) -> StreamingQuery:
-    t = kept_telemetry(raw)
-    return _batch_sink(pane_rows(t, p), out, "panes", _write_batch(f"{out}/panes"))
+    fn = B.panes(out, p.period_s, ARRIVAL_DELAY_S, _write_closed(f"{out}/panes_closed"))
+    return _batch_sink(kept_telemetry(raw), out, "panes", fn)
 
 
 def stale_signal_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stale-data lost-signal alerts from the telemetry topic, pane by pane."""
+    """Stale-data lost-signal alerts from the telemetry topic, pane by pane;
+    panes still open when the data ends are included."""
     out = _run_table_stream(spark, root, "stale_signal_stream", start_stale_panes)
-    a = stale_alerts_from_panes(spark.read.parquet(f"{out}/panes"))
+    a = stale_alerts_from_panes(B.final_panes(spark, out, f"{out}/panes_closed"))
     return a.select("tracker_id", "seq", "event_dt", "trigger_dt")
 
 
 # --- silence monitor --------------------------------------------------------
 
 def start_silence_monitor(raw: DataFrame, out: str, p: SignalLostParams = SignalLostParams()) -> StreamingQuery:
-    t = kept_telemetry(raw)
-    s = (t.select("tracker_id", "seq", "event_us", "arrival_us", "speed", "power", "topic_partition",
-                  "topic_offset", F.col("arrival_ts").alias("arrival_ts_wm"))
-         .withWatermark("arrival_ts_wm", ARRIVAL_DELAY)
-         .groupBy("tracker_id")
-         .applyInPandasWithState(P.silence_watch(p.timeout_s, p.speed, p.power), P.SILENCE_OUTPUT,
-                                 P.SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    return _batch_sink(s, out, "watch", _write_batch(f"{out}/watch"))
+    fn = B.silence(out, p.timeout_s, p.speed, p.power, ARRIVAL_DELAY_S,
+                   _write_closed(f"{out}/watch_alerts"))
+    return _batch_sink(kept_telemetry(raw), out, "watch", fn)
 
 
-def silence_alerts(watch: DataFrame, as_of: datetime, p: SignalLostParams = SignalLostParams()) -> DataFrame:
+def silence_alerts(spark: SparkSession, out: str, as_of: datetime,
+                   p: SignalLostParams = SignalLostParams()) -> DataFrame:
     """Alerts raised by the monitor, plus those due when the watch is closed
-    at ``as_of``: a tracker's last event, if it qualifies and nothing came
-    within ``timeout_s``."""
-    alerts = watch.filter(F.col("kind") == "alert").dropDuplicates(["seq"])
-    w = Window.partitionBy("tracker_id").orderBy(F.col("arrival_us").desc(), F.col("batch_id").desc())
-    last = (watch.filter(F.col("kind") == "open").withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") == 1))
-    due = (last.join(alerts.select("seq"), "seq", "left_anti")
-           .filter(F.col("qualifies") & (_us(F.lit(as_of).cast("timestamp_ntz")) - F.col("arrival_us")
-                                         > F.lit(p.timeout_s * 1_000_000))))
-    both = alerts.select("tracker_id", "seq", "event_us", "arrival_us").unionByName(
-        due.select("tracker_id", "seq", "event_us", "arrival_us"))
-    return both.select("tracker_id", "seq", _from_us("event_us").alias("event_dt"),
-                       F.timestamp_add("SECOND", F.lit(p.timeout_s), _from_us("arrival_us"))
+    at ``as_of``: a tracker's last event, if it qualifies, has not fired and
+    nothing came within ``timeout_s``."""
+    cols = ["tracker_id", "seq", "event_dt", "arrival_dt"]
+    parts = []
+    if fs.exists(spark, f"{out}/watch_alerts"):
+        parts.append(spark.read.parquet(f"{out}/watch_alerts").select(*cols))
+    last = B.open_watch(spark, out)
+    if last is not None:
+        end = _us(F.lit(as_of).cast("timestamp_ntz"))
+        parts.append(last.filter(F.col("qualifies") & ~F.col("fired")
+                                 & (end - F.col("arrival_us") > F.lit(p.timeout_s * 1_000_000)))
+                     .select(*cols))
+    if not parts:
+        return spark.createDataFrame([], "tracker_id string, seq bigint, event_dt timestamp_ntz, "
+                                         "trigger_dt timestamp_ntz")
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return both.select("tracker_id", "seq", "event_dt",
+                       F.timestamp_add("SECOND", F.lit(p.timeout_s), F.col("arrival_dt"))
                        .alias("trigger_dt"))
 
 
@@ -286,39 +229,39 @@ def signal_silence_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     ten minutes, watched on the telemetry topic and closed at the end of
     the topic's data."""
     out = _run_table_stream(spark, root, "silence_monitor", start_silence_monitor)
-    return silence_alerts(spark.read.parquet(f"{out}/watch"), MONITOR_AS_OF)
+    return silence_alerts(spark, out, MONITOR_AS_OF)
 
 
 # --- all detectors, published ------------------------------------------------
 
 def _publish_alerts(topic_folder: str | None, servers: str | None, partitions: int, label: bool):
     def fn(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
         events = F.transform("window", lambda x: Wr.wire_event(
             x["tracker_id"], x["source_type"], x["event_dt"], x["latitude"], x["longitude"],
             x["speed"], x["fuel"], x["power"], x["gsm_signal"], x["gps_satellites"]))
         value = Wr.encode_alert(F.col("tracker_id"), F.col("trigger_id"), F.col("trigger_type"),
                                 F.col("trigger_info"), events, F.col("trigger_dt"), F.col("event_dt"))
-        msgs = b.select("tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt",
-                        topic_partition("tracker_id", partitions).alias("partition"),
-                        value.alias("value"))
+        msgs = batch.select("tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt",
+                            topic_partition("tracker_id", partitions).alias("partition"),
+                            value.alias("value"))
+        if topic_folder:
+            msgs.write.mode("overwrite").parquet(f"{topic_folder}/batch_id={batch_id}")
+            msgs = batch.sparkSession.read.parquet(f"{topic_folder}/batch_id={batch_id}")
         if servers:
             publish(msgs.select(F.col("tracker_id").alias("key"), "value", "partition"), ALERT_TOPIC,
                     servers=servers)
-        if topic_folder:
-            msgs.write.mode("overwrite").parquet(f"{topic_folder}/batch_id={batch_id}")
         if label:
-            for r in msgs.select("trigger_type", "tracker_id", "seq").limit(20).collect():
+            for r in msgs.select("trigger_type", "tracker_id", "seq").collect():
                 print(f"[{r.trigger_type}] tracker={r.tracker_id} seq={r.seq}")
-        b.unpersist()
     return fn
 
 
 def start_detect_alerts(raw: DataFrame, out: str, servers: str | None = None,
                         label: bool = False) -> list[StreamingQuery]:
     """The four wired rules on the telemetry topic: the count-window rules
-    share one window of six events per micro-batch; stale panes are watched
-    per tracker. Alerts go to the alert topic partition of their tracker."""
+    share one window of six events per micro-batch; stale panes are kept as
+    arrival panes per tracker. Alerts go to the alert topic partition of
+    their tracker."""
     t = kept_telemetry(raw)
     publish_batch = _publish_alerts(f"{out}/topic", servers, ALERT_PARTITIONS, label)
     names = list(D.ALERT_COLUMNS) + ["window"]
@@ -332,25 +275,26 @@ def start_detect_alerts(raw: DataFrame, out: str, servers: str | None = None,
                  .select("a.*"))
         publish_batch(fired, batch_id)
 
-    q1 = _batch_sink(t, out, "window_alerts", windowed_batches(out, 6, emit))
-    q2 = _batch_sink(pane_rows(t), out, "panes", _write_batch(f"{out}/panes"))
+    q1 = _batch_sink(t, out, "window_alerts", B.windowed(out, 6, emit))
+    q2 = _batch_sink(t, out, "panes", B.panes(out, 60, ARRIVAL_DELAY_S,
+                                              _write_closed(f"{out}/panes_closed")))
     return [q1, q2]
 
 
 def detect_alerts_from_messages(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of the four wired rules from the telemetry topic as wire JSON,
     with their alert-topic partition. Count-window alerts are published as
-    they fire; pane alerts once their pane is final."""
+    they fire; pane alerts once the panes are merged at the end of the run."""
     out = fresh_output(spark, "detect_alerts")
     for q in start_detect_alerts(message_stream(spark, table_path(root, "telemetry_messages")), out):
         run_until_done(q)
-    stale = stale_alerts_from_panes(spark.read.parquet(f"{out}/panes"))
+    stale = stale_alerts_from_panes(B.final_panes(spark, out, f"{out}/panes_closed"))
     t_events = kept_telemetry(read_table(spark, root, "telemetry_messages")).select(
         "tracker_id", "seq", "source_type", "event_dt", "arrival_dt", "latitude", "longitude",
         "speed", "fuel", "power", F.col("gsm_signal").cast("short").alias("gsm_signal"),
         F.col("gps_satellites").cast("short").alias("gps_satellites"))
-    stale_w = D.panes_with_events(t_events, stale)
-    _publish_alerts(f"{out}/topic_panes", None, ALERT_PARTITIONS, False)(stale_w, 0)
+    _publish_alerts(f"{out}/topic_panes", None, ALERT_PARTITIONS, False)(
+        D.panes_with_events(t_events, stale), 0)
     cols = ["tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt", "partition", "value"]
     return (spark.read.parquet(f"{out}/topic").select(*cols)
             .unionByName(spark.read.parquet(f"{out}/topic_panes").select(*cols)))
@@ -380,19 +324,17 @@ def start_telemetry_ingest(raw: DataFrame, previous: DataFrame, out: str) -> lis
     rejects to quarantine with their reason; reject counts per batch; the
     snapshot kept up to date."""
     t = kept_telemetry(raw)
-    prev = previous.select("tracker_id", _us("last_event_dt").alias("prev_us"))
-    flagged_in = t.join(prev, "tracker_id", "left")
-    flags = (flagged_in.select("tracker_id", "message_id", "event_us", "prev_us", "arrival_us",
-                               "topic_partition", "topic_offset")
-             .groupBy("tracker_id")
-             .applyInPandasWithState(P.running_max_flags(), "message_id bigint, profile_updated boolean",
-                                     "best bigint", "append", GroupStateTimeout.NoTimeout))
-    stored = t.join(flags, "message_id").select(
-        "message_id", "tracker_id", "source_type", "event_dt", "fuel", "power", "speed", "latitude",
-        "longitude", F.col("gsm_signal").cast("short").alias("gsm_signal"),
-        F.col("gps_satellites").cast("short").alias("gps_satellites"), "arrival_dt", "event_date",
-        "profile_updated")
-    q1 = _file_sink(stored, out, "events", ("event_date",))
+
+    def write_events(flagged: DataFrame, batch_id: int) -> None:
+        (flagged.select(
+            "message_id", "tracker_id", "source_type", "event_dt", "fuel", "power", "speed",
+            "latitude", "longitude", F.col("gsm_signal").cast("short").alias("gsm_signal"),
+            F.col("gps_satellites").cast("short").alias("gps_satellites"), "arrival_dt",
+            "event_date", "profile_updated", F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(f"{out}/events"))
+
+    q1 = _batch_sink(t, out, "events", B.profile_flags(out, previous, write_events))
     d = telemetry_messages_decoded(raw)
     rejects = d.filter(~F.col("admitted")).select(
         "topic", "topic_partition", "topic_offset", "message_id", "arrival_ts",
@@ -464,49 +406,29 @@ def ingest_alert_messages(spark: SparkSession, root: str) -> DataFrame:
 # --- live snapshot -------------------------------------------------------------
 
 def start_snapshot(t: DataFrame | None, sl_alerts: DataFrame | None, previous: DataFrame,
-                   out: str) -> StreamingQuery:
+                   out: str, since: datetime = SNAPSHOT_SINCE) -> StreamingQuery:
     """Keeps the snapshot from kept events and kept lost-signal alerts; each
     micro-batch writes the rows it changed as a version."""
-    ev_cols = ["tracker_id", "seq", "event_us", "arrival_us", "topic_partition", "topic_offset",
-               *[F.col(m).cast("double" if m in ("latitude", "longitude") else "int").alias(m)
-                 for m in MEASURES]]
+    cols = ["tracker_id", "seq", "event_dt", "arrival_dt", _us("arrival_dt").alias("arrival_us"),
+            "topic_partition", "topic_offset", *MEASURES]
     parts = []
     if t is not None:
-        parts.append(t.select(*ev_cols, F.lit(False).alias("is_alert")))
+        parts.append(t.select(*cols, F.lit(False).alias("is_alert")))
     if sl_alerts is not None:
-        parts.append(sl_alerts.select(
-            "tracker_id", F.col("message_id").alias("seq"), F.lit(None).cast("bigint").alias("event_us"),
-            _us(utc_wall_time("arrival_ts")).alias("arrival_us"), "topic_partition", "topic_offset",
-            *[F.lit(None).cast("double" if m in ("latitude", "longitude") else "int").alias(m)
-              for m in MEASURES], F.lit(True).alias("is_alert")))
+        a = sl_alerts.select("tracker_id", F.col("message_id").alias("seq"),
+                             F.lit(None).cast("timestamp_ntz").alias("event_dt"),
+                             utc_wall_time("arrival_ts").alias("arrival_dt"), "topic_partition",
+                             "topic_offset", *[F.lit(None).cast(previous.schema[m].dataType).alias(m)
+                                               for m in MEASURES])
+        parts.append(a.select(*cols, F.lit(True).alias("is_alert")))
     inp = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    prev = previous.select(
-        "tracker_id", F.lit(True).alias("prev_known"),
-        *[F.col(m).cast("double" if m in ("latitude", "longitude") else "int").alias(f"prev_{m}")
-          for m in MEASURES],
-        F.col("online").alias("prev_online"), _us("last_event_dt").alias("prev_last_event_us"),
-        F.col("last_event_id").alias("prev_last_event_id"), _us("ins_dt").alias("prev_ins_us"),
-        _us("upd_dt").alias("prev_upd_us"))
-    rows = (inp.join(prev, "tracker_id", "left").groupBy("tracker_id")
-            .applyInPandasWithState(P.snapshot_keeper(), P.SNAPSHOT_OUTPUT, P.SNAPSHOT_STATE,
-                                    "append", GroupStateTimeout.NoTimeout))
-    return _batch_sink(rows, out, "snapshot", _write_batch(f"{out}/snapshot_versions"))
-
-
-def final_snapshot(spark: SparkSession, versions: str, previous: DataFrame) -> DataFrame:
-    """The latest version of each tracker's row, and the previous row for
-    trackers no micro-batch touched."""
-    v = spark.read.parquet(versions)
-    w = Window.partitionBy("tracker_id").orderBy(F.col("batch_id").desc())
-    latest = v.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
-        "tracker_id", *[F.col(m) for m in MEASURES], "online",
-        _from_us("last_event_us").alias("last_event_dt"), "last_event_id",
-        _from_us("ins_us").alias("ins_dt"), _from_us("upd_us").alias("upd_dt"))
-    latest = latest.select("tracker_id", *[F.col(m).cast(previous.schema[m].dataType).alias(m)
-                                           for m in MEASURES],
-                           "online", "last_event_dt", "last_event_id", "ins_dt", "upd_dt")
-    untouched = previous.join(latest.select("tracker_id"), "tracker_id", "left_anti")
-    return latest.unionByName(untouched.select(*latest.columns))
+    inp = inp.select(*[F.col(m).cast(previous.schema[m].dataType).alias(m) if m in MEASURES
+                       else F.col(m) for m in inp.columns])
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out}/snapshot_versions/batch_id={batch_id}")
+
+    return _batch_sink(inp, out, "snapshot", B.snapshot(out, previous, since, write))
 
 
 def tracker_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -518,7 +440,7 @@ def tracker_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     a = kept_alerts(message_stream(spark, table_path(root, "alert_messages")))
     sl = a.filter(F.col("reject_reason").isNull() & (F.col("trigger_type") == SIGNAL_LOST))
     run_until_done(start_snapshot(t, sl, prev, out))
-    snap = final_snapshot(spark, f"{out}/snapshot_versions", prev)
+    snap = B.final_snapshot(spark, out, prev, SNAPSHOT_SINCE)
     return snap.select("tracker_id", "fuel", "power", "speed", "latitude", "longitude", "online",
                        "last_event_dt")
 
