@@ -98,3 +98,20 @@ def test_written_documents_one_per_request(spark, odd):
     docs = [json.loads(r.value) for r in spark.read.text(path).collect()]
     assert sorted(d["request_id"] for d in docs) == sorted(r.request_id for r in t.collect())
     assert all(d["track"]["type"] == "FeatureCollection" for d in docs)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_trip_segments_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert compare(R.trip_segments(spark, root), R.TRIP_SEGMENTS_SQL, root) > 0
+
+
+def test_trip_segments_with_split(spark, sf01):
+    from trackwise.operators.sequence import SkewSplit
+    from trackwise.operators.trips import trip_segments
+    from trackwise.plans.common import telemetry
+    t = telemetry(spark, sf01)
+    cols = ["tracker_id", "trip_no", "first_event_id", "last_event_id", "events"]
+    a = sorted(tuple(r[c] for c in cols) for r in trip_segments(t, split=SkewSplit(300, 77)).collect())
+    b = sorted(tuple(r[c] for c in cols) for r in trip_segments(t, split=None).collect())
+    assert a == b

@@ -92,3 +92,13 @@ def test_history_ranks_with_split(spark, sf01):
                Q.history_since(req, ev, SkewSplit(300, 97)).collect())
     b = sorted((r.request_id, r.event_id, r.position) for r in Q.history_since(req, ev, None).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("split", SPLITS)
+def test_running_sum(frame, split):
+    from trackwise.operators.sequence import running_sum
+    got = running_sum(frame, "k", ["seq"], "seq", F.col("v"), "s", split)
+    want = running_sum(frame, "k", ["seq"], "seq", F.col("v"), "s", None)
+    a = sorted(((r.k, r.seq, r.s) for r in got.collect()), key=repr)
+    b = sorted(((r.k, r.seq, r.s) for r in want.collect()), key=repr)
+    assert a == b

@@ -187,6 +187,30 @@ def following(df: DataFrame, key: str, order: Sequence[str], position: str | Col
             .drop("_head", _CHUNK, _HOT))
 
 
+def running_sum(df: DataFrame, key: str, order: Sequence[str], position: str | Column,
+                value: Column, out: str, split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the key's rows up to and
+    including this one in ``order`` (nulls count as 0). A hot key is summed
+    per chunk and each chunk adds the total of the key's earlier chunks."""
+    v = F.coalesce(value, F.lit(0))
+    plan = plan_split(df, key, position, split)
+    if plan is None:
+        w = Window.partitionBy(key).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum(v).over(w))
+    c = assign_chunks(df, key, position, plan)
+    pk = [key, _CHUNK]
+    w = Window.partitionBy(*pk).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    d = c.withColumn(out, F.sum(v).over(w))
+    offsets = (assign_chunks(df, key, position, plan, only_hot=True).groupBy(*pk)
+               .agg(F.sum(v).alias("_cs"))
+               .withColumn("_off", F.sum("_cs").over(
+                   Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*pk, F.coalesce("_off", F.lit(0)).alias("_off")))
+    return (d.join(offsets, pk, "left")
+            .withColumn(out, F.col(out) + F.coalesce(F.col("_off"), F.lit(0)))
+            .drop("_off", _CHUNK, _HOT))
+
+
 def ranked(df: DataFrame, key: str, order: Sequence[str], position: str | Column, out: str,
            split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Adds ``out``: the 1-based rank of each row within its key by
