@@ -68,3 +68,16 @@ def test_sync_tables_to_embedded_database(spark, sf001):
     assert set(rows) == {"events", "dm_tracker", "log_triggers"}
     for r in rows.values():
         assert r.rows_written == r.rows_read > 0
+
+
+def test_bucket_events_assigns_half_open_ranges(spark):
+    from datetime import date, datetime
+    from trackwise.operators.lifecycle import bucket_events
+    df = spark.createDataFrame([(1, datetime(2024, 4, 29, 0, 0)), (2, datetime(2024, 4, 30, 23, 59)),
+                                (3, datetime(2024, 5, 1, 0, 0)), (4, datetime(2024, 4, 28, 23, 59)),
+                                (5, datetime(2024, 5, 3, 12, 0))],
+                               "event_id long, event_dt timestamp_ntz")
+    got = {r.event_id: r.bucket for r in
+           bucket_events(df, date(2024, 4, 29), date(2024, 5, 1), 2).collect()}
+    assert got == {1: "events_20240429", 2: "events_20240429", 3: "events_20240501",
+                   4: None, 5: None}

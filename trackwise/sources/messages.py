@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trackwise.functions.timefmt import utc_date, utc_wall_time, wall_time
+from trackwise.functions.timefmt import utc_wall_time, wall_time
 from trackwise.operators.admission import admit_events
 from trackwise.params import AdmissionParams
-from trackwise.sources.wire import flatten_events, parse_events
+from trackwise.sources.wire import parse_events
 
 #: Arrival order of messages.
 ARRIVAL_ORDER = ("arrival_ts", "topic_partition", "topic_offset")
@@ -90,7 +90,3 @@ def telemetry_from_messages(raw: DataFrame, p: AdmissionParams = AdmissionParams
         "power", "gsm_signal", "gps_satellites", *ARRIVAL_ORDER,
         F.to_date("event_dt").alias("event_date"))
 
-
-__all__ = ["ARRIVAL_ORDER", "arrival_position", "arrival_rank", "flatten_events", "stamp_ingest",
-           "surrogate_event_id", "telemetry_from_messages", "telemetry_messages_decoded",
-           "utc_date"]
