@@ -54,21 +54,26 @@ STATE_COLUMNS = ("message_id", "seq", "tracker_id", "source_type", "event_dt", "
 
 def windowed(out: str, n: int, emit: Callable[[DataFrame, int], None]):
     """Windows of ``n`` events over the kept last ``n - 1`` events per
-    tracker and the batch, handed to ``emit(windows_of_new_events, batch_id)``."""
+    tracker and the batch, handed to ``emit(windows_of_new_events, batch_id)``.
+    Only trackers present in the batch are windowed; the others' state is
+    carried over."""
     state_dir = f"{out}/_state"
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cur = batch.select(*STATE_COLUMNS).withColumn("_new", F.lit(True)).persist()
-        prev = _read_state(spark, state_dir, batch_id, cur.limit(0).drop("_new"))
-        both = prev.select(*STATE_COLUMNS).withColumn("_new", F.lit(False)).unionByName(cur)
+        prev = _read_state(spark, state_dir, batch_id, cur.limit(0).drop("_new")).select(*STATE_COLUMNS)
+        touched = cur.select("tracker_id").distinct()
+        both = (prev.join(touched, "tracker_id", "left_semi").withColumn("_new", F.lit(False))
+                .unionByName(cur))
         tw = trailing_windows(both, n, "window", order=ARRIVAL_ORDER, position=arrival_position())
         emit(tw.filter(F.col("_new")), batch_id)
         desc = [F.col(c).desc() for c in ARRIVAL_ORDER]
-        keep = (both.withColumn("_r", F.row_number().over(
+        kept = (both.withColumn("_r", F.row_number().over(
             Window.partitionBy("tracker_id").orderBy(*desc)))
             .filter(F.col("_r") <= max(n - 1, 1)).select(*STATE_COLUMNS))
-        _put(keep, f"{state_dir}/batch_id={batch_id}")
+        untouched = prev.join(touched, "tracker_id", "left_anti")
+        _put(kept.unionByName(untouched), f"{state_dir}/batch_id={batch_id}")
         cur.unpersist()
 
     return fn
@@ -189,9 +194,13 @@ def silence(out: str, timeout_s: int, speed: int, power: int, delay_s: int,
         before = spark.read.parquet(clock_path).collect()[0][0] if clock_path else None
         now = cur.agg(F.max("arrival_us")).collect()[0][0]
         clock = max(v for v in (before, now) if v is not None) if (before or now) else None
-        both = prev.select(*WATCH_COLUMNS).unionByName(cur)
+        prev = prev.select(*WATCH_COLUMNS)
+        touched = cur.select("tracker_id").distinct()
+        both = prev.join(touched, "tracker_id", "left_semi").unionByName(cur)
         order = ["arrival_us", "topic_partition", "topic_offset"]
-        nx = following(both, "tracker_id", order, "arrival_us", F.col("arrival_us"), "_next").persist()
+        nx = following(both, "tracker_id", order, "arrival_us", F.col("arrival_us"), "_next")
+        nx = nx.unionByName(prev.join(touched, "tracker_id", "left_anti")
+                            .withColumn("_next", F.lit(None).cast("bigint"))).persist()
         gap = F.col("_next") - F.col("arrival_us")
         by_next = nx.filter(F.col("qualifies") & ~F.col("fired") & F.col("_next").isNotNull()
                             & (gap > limit))
