@@ -40,17 +40,17 @@ def test_append_twice_doubles_and_keeps_day_folders(spark, odd):
 
 def test_retention_deletes_only_expired_days(spark, sf01):
     ev = read_table(spark, sf01, "tracker_events")
-    path = fresh_output(spark, "test_retention")
-    J.append_events(ev, path)
     from trackwise.operators.lifecycle import partition_plan
     plan = partition_plan(spark, ev, J.RETENTION_AS_OF, 30, 30, J.EXEMPT_BEFORE)
-    removed = J.expire_partitions(spark, path, plan)
-    made = J.create_partitions(spark, path, plan)
+    path, removed, made = J.store_with_retention(spark, ev, plan, "test_retention")
     left = {d.split("=")[1] for d in os.listdir(path.replace("file:", "")) if d.startswith("event_date=")}
-    assert all(d < "2024-04-29" and d >= "2024-04-01" for d in removed)
+    assert removed and all("2024-04-01" <= d < "2024-04-29" for d in removed)
     assert not set(removed) & left
     assert "2024-06-28" in left and "2024-06-28" in made
     assert any(d < "2024-04-01" for d in left)
+    kept = spark.read.parquet(path)
+    assert kept.count() == ev.filter(~((F.to_date("event_dt") >= "2024-04-01")
+                                       & (F.to_date("event_dt") < "2024-04-29"))).count()
 
 
 def test_retention_boundary(spark):

@@ -251,8 +251,9 @@ def _publish_alerts(topic_folder: str | None, servers: str | None, partitions: i
             publish(msgs.select(F.col("tracker_id").alias("key"), "value", "partition"), ALERT_TOPIC,
                     servers=servers)
         if label:
-            for r in msgs.select("trigger_type", "tracker_id", "seq").collect():
-                print(f"[{r.trigger_type}] tracker={r.tracker_id} seq={r.seq}")
+            (msgs.select(F.concat(F.lit("["), F.col("trigger_type"), F.lit("] "),
+                                  F.col("tracker_id")).alias("alert"), "seq", "event_dt")
+             .show(20, truncate=False))
     return fn
 
 
