@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, functions as F
 
 from trackwise.schemas import WIRE_TIME_FORMAT
@@ -61,3 +63,17 @@ def seconds_between(start, end) -> Column:
 def add_seconds(ts, seconds) -> Column:
     s = F.lit(seconds) if isinstance(seconds, int) else seconds
     return F.timestamp_add("SECOND", s, _col(ts))
+
+
+def ntz(v) -> Column:
+    """A zoneless timestamp literal from a ``datetime``, ``date`` or text,
+    built from text so that the session time zone never shifts it."""
+    if isinstance(v, Column):
+        return v
+    if isinstance(v, datetime):
+        text = v.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(v, date):
+        text = v.isoformat() + " 00:00:00"
+    else:
+        text = str(v)
+    return F.lit(text).cast("timestamp_ntz")

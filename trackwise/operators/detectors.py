@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from trackwise.functions.geo import distance
 from trackwise.functions.hashing import uuid_text
-from trackwise.functions.timefmt import add_seconds, iso_local, seconds_between
+from trackwise.functions.timefmt import add_seconds, iso_local, ntz, seconds_between
 from trackwise.operators.sequence import DEFAULT_SPLIT, SkewSplit, following
 from trackwise.operators.windows import arrival_panes, trailing_windows, window_item
 from trackwise.params import (
@@ -211,7 +211,7 @@ def signal_lost_silence(t: DataFrame, as_of: datetime | Column,
     ``timeout_s`` later. ``trigger_dt`` is when the timeout expired."""
     nxt = following(t, "tracker_id", order, position, F.struct("arrival_dt"), "_next", split)
     end = F.coalesce(F.col("_next.arrival_dt"),
-                     as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz"))
+                     ntz(as_of))
     gap_us = F.timestamp_diff("MICROSECOND", F.col("arrival_dt"), end)
     return (nxt.filter(_true((F.col("speed") > p.speed) & (F.col("power") > p.power)
                              & (gap_us > F.lit(p.timeout_s * 1_000_000))))

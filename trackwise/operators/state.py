@@ -18,6 +18,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from trackwise.functions.timefmt import ntz
 from trackwise.operators.sequence import DEFAULT_SPLIT, SkewSplit, prior_max
 from trackwise.params import SIGNAL_LOST
 from trackwise.schemas import MEASURES
@@ -27,7 +28,7 @@ SNAPSHOT_COLUMNS = ("tracker_id", *MEASURES, "online", "last_event_dt", "last_ev
 
 
 def _ts(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v).cast("timestamp_ntz")
+    return ntz(v)
 
 
 def winners(t: DataFrame, keys: Sequence[str] = ("tracker_id",)) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from trackwise.functions.timefmt import ntz
 from trackwise.operators import state as S
 from trackwise.plans.common import stable_output, telemetry
 from trackwise.schemas import MEASURES
@@ -186,7 +187,7 @@ def fleet_online_summary(spark: SparkSession, root: str, as_of: datetime = QUIET
     """Trackers online and offline after the refresh, and how many have been
     silent for over a day."""
     snap = refreshed_snapshot(spark, root)
-    cutoff = F.lit(as_of - timedelta(hours=24)).cast("timestamp_ntz")
+    cutoff = ntz(as_of - timedelta(hours=24))
     silent = F.col("last_event_dt").isNull() | (F.col("last_event_dt") < cutoff)
     return snap.groupBy("online").agg(F.count(F.lit(1)).alias("trackers"),
                                       F.count(F.when(silent, 1)).alias("silent_1d"))
@@ -205,8 +206,8 @@ def quiet_trackers_as_of(spark: SparkSession, root: str, as_of: datetime = QUIET
     """Trackers whose merged snapshot got no newer event for over a day."""
     prev = read_table(spark, root, "tracker_state")
     merged = S.merge_snapshot(prev, S.latest_state(telemetry(spark, root)))
-    ref = F.lit(as_of).cast("timestamp_ntz")
-    cutoff = F.lit(as_of - timedelta(hours=threshold_h)).cast("timestamp_ntz")
+    ref = ntz(as_of)
+    cutoff = ntz(as_of - timedelta(hours=threshold_h))
     hours = F.floor(F.timestamp_diff("MICROSECOND", F.col("last_event_dt"), ref) / F.lit(3600e6))
     return (merged.filter(F.col("last_event_dt") < cutoff)
             .select("tracker_id", "last_event_dt", hours.cast("bigint").alias("quiet_hours")))

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from trackwise.functions.timefmt import ntz
 from trackwise.operators.sequence import following, prior_max
 from trackwise.operators.windows import trailing_windows
 from trackwise.schemas import MEASURES
@@ -243,7 +244,7 @@ def snapshot(out: str, previous: DataFrame, since, write: Callable[[DataFrame, i
         F.col("online").alias("prev_online"), F.lit(True).alias("known"),
         F.lit(False).alias("replaced"), F.lit(None).cast("timestamp_ntz").alias("winner_arrival"),
         F.lit(None).cast("timestamp_ntz").alias("last_signal_lost"))
-    since_c = F.lit(since).cast("timestamp_ntz")
+    since_c = ntz(since)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -308,4 +309,4 @@ def final_snapshot(spark: SparkSession, out: str, previous: DataFrame, since) ->
     path = last_version(spark, f"{out}/_snapshot_state", 1 << 62)
     if not path:
         return previous
-    return current_rows(spark.read.parquet(path), F.lit(since).cast("timestamp_ntz"))
+    return current_rows(spark.read.parquet(path), ntz(since))

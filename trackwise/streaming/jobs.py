@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackwise.functions.hashing import topic_partition
-from trackwise.functions.timefmt import utc_date, utc_wall_time
+from trackwise.functions.timefmt import ntz, utc_date, utc_wall_time
 from trackwise.operators import detectors as D
 from trackwise.operators.admission import admit_alerts
 from trackwise.params import SIGNAL_LOST, DataGapParams, FuelJumpParams, PowerLostParams, SignalLostParams
@@ -211,7 +211,7 @@ def silence_alerts(spark: SparkSession, out: str, as_of: datetime,
         parts.append(spark.read.parquet(f"{out}/watch_alerts").select(*cols))
     last = B.open_watch(spark, out)
     if last is not None:
-        end = _us(F.lit(as_of).cast("timestamp_ntz"))
+        end = _us(ntz(as_of))
         parts.append(last.filter(F.col("qualifies") & ~F.col("fired")
                                  & (end - F.col("arrival_us") > F.lit(p.timeout_s * 1_000_000)))
                      .select(*cols))
