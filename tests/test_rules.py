@@ -214,3 +214,15 @@ def test_history_bound_and_empty_track(spark):
     assert t[10].event_ids == [2, 3] and t[10].n_features == 2
     for rid in (11, 12, 13):
         assert t[rid].event_ids == [] and t[rid].geojson == Q.EMPTY_COLLECTION
+
+
+def test_point_axis_order(spark):
+    import json
+    ev = spark.createDataFrame([(1, "t1", T0, 50.5, 30.25), (2, "t1", T0, None, 30.0)],
+                               "event_id long, tracker_id string, event_dt timestamp_ntz, "
+                               "latitude double, longitude double")
+    default = {r.event_id: r for r in Q.point_features(ev).collect()}
+    assert default[1].geometry.coordinates == [50.5, 30.25] and default[2].geometry is None
+    std = {r.event_id: json.loads(r.feature) for r in Q.point_features(ev, "lon_lat").collect()}
+    assert std[1]["geometry"]["coordinates"] == [30.25, 50.5]
+    assert std[1]["properties"]["event_id"] == 1 and std[2]["geometry"] is None
