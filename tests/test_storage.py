@@ -65,7 +65,7 @@ def test_retention_boundary(spark):
 
 def test_sync_tables_to_embedded_database(spark, sf001):
     rows = {r.table_name: r for r in J.sync_tables_to_database(spark, sf001).collect()}
-    assert set(rows) == {"events", "dm_tracker", "log_triggers"}
+    assert set(rows) == {"events", "dm_tracker", "log_triggers", "log_triggers_stream"}
     for r in rows.values():
         assert r.rows_written == r.rows_read > 0
 
