@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trackwise.llm import bpe
+from trackwise.llm import bpe, licenses, mixing, quality_rules
+from trackwise.llm.text import BLANKS, written
 from trackwise.sources.tables import read_table
 
 
@@ -31,3 +32,60 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_weight() -> Column:
+    """Weights 5, 2, 1 in turn over the sources by name."""
+    return F.element_at(F.array(*map(F.lit, (5, 2, 1))), F.col("source_rank") % 3 + 1)
+
+
+def sized_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id, source, size`` in words and the seeded order of the mix."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(BLANKS.replace("[", "[^"))).cast("long")
+    return documents.select("doc_id", "source", size.alias("size"),
+                            mixing.order_key("doc_id", "text").alias("order_key"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix takes that is as large as all
+    documents, weighs sources 5, 2, 1 in turn and repeats none more than three
+    times.
+
+    Columns: ``doc_id``, ``size`` (words; a null text has none),
+    ``source_size``, ``target`` of its source and ``taken``.
+    """
+    sized = written(sized_documents(read_table(spark, tables, "documents")), "document_sizes")
+    return mixing.with_plan(sized, mixing.plan_mix(sized, source_weight())).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document.
+
+    Columns: ``doc_id``, the measures of :func:`quality_rules.measures`,
+    ``base_failed``, ``kept`` and ``rejected_by``.
+    """
+    return quality_rules.judge(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "rejected_by")
+
+
+def license_statements(spark: SparkSession, tables: str) -> DataFrame:
+    """License statements of every document.
+
+    Columns: ``doc_id``, ``n_words``; for the base phrases ``n_base`` (places),
+    ``first_word`` and ``last_word`` (where the first and the last begin,
+    counted from 0) and ``base_labels``; ``labels`` with those of all rules;
+    ``score``: how certain the surest match is. Labels are sorted and joined
+    by commas. A text without matches has empty labels and null places.
+    """
+    found = licenses.detect(read_table(spark, tables, "documents"))
+    base = F.filter("matches", lambda m: m["rank"] < len(licenses.BASE))
+    base_labels = F.array_distinct(F.transform("base", lambda m: m["label"]))
+    joined = lambda labels: F.array_join(F.sort_array(labels), ",")
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda m: m["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("base", lambda m: m["start"])).cast("long").alias("last_word"),
+        joined(base_labels).alias("base_labels"),
+        joined(F.array_union(base_labels, "found.labels")).alias("labels"), F.col("found.score").alias("score"))
