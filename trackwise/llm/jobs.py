@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trackwise.llm import bpe, licenses, mixing, quality_rules
+from trackwise.llm import bpe, licenses, mixing, quality_model, quality_rules, top_k
 from trackwise.llm.text import BLANKS, written
 from trackwise.sources.tables import read_table
 
@@ -89,3 +89,43 @@ def license_statements(spark: SparkSession, tables: str) -> DataFrame:
         F.array_max(F.transform("base", lambda m: m["start"])).cast("long").alias("last_word"),
         joined(base_labels).alias("base_labels"),
         joined(F.array_union(base_labels, "found.labels")).alias("labels"), F.col("found.score").alias("score"))
+
+
+#: Scores from which a document counts as good.
+GOOD_SCORE = 0.3
+
+
+def held_out() -> Column:
+    """Rows kept from training: a fifth, by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_model_of(spark: SparkSession, tables: str) -> quality_model.AdditiveModel:
+    """The quality model of the stored documents and labels."""
+    labels = read_table(spark, tables, "labels").where(~held_out())
+    return quality_model.train(read_table(spark, tables, "documents"),
+                               labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document.
+
+    Columns: ``doc_id``, ``held_out`` (not trained on), ``score`` (0 to 1) and
+    ``predicted`` (1 from a score of 0.3).
+    """
+    model = quality_model_of(spark, tables)
+    return (read_table(spark, tables, "documents")
+            .select("doc_id", held_out().alias("held_out"), quality_model.score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 10 vectors with the largest inner product for every vector whose
+    id is divisible by 100, on components rounded down to 1/1024.
+
+    Columns: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
+    """
+    vectors = read_table(spark, tables, "embeddings").select(
+        F.col("vec_id").alias("id"), top_k.whole_numbers(F.col("embedding")).alias("vector"))
+    return top_k.search(vectors, vectors.where(F.col("id") % 100 == 0)).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
