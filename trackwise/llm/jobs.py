@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trackwise.llm import bpe, licenses, mixing, quality_model, quality_rules, top_k
+from trackwise.llm import bpe, html_text, licenses, mixing, quality_model, quality_rules, top_k
 from trackwise.llm.text import BLANKS, written
 from trackwise.sources.tables import read_table
 
@@ -129,3 +129,11 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
         F.col("vec_id").alias("id"), top_k.whole_numbers(F.col("embedding")).alias("vector"))
     return top_k.search(vectors, vectors.where(F.col("id") % 100 == 0)).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every stored page: ``page_id``, ``url``, ``text`` and its
+    length ``n_chars``."""
+    pages = read_table(spark, tables, "pages")
+    return pages.select("page_id", "url", html_text.extract("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
