@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trackwise.llm import bpe, html_text, licenses, mixing, quality_model, quality_rules, top_k
+from trackwise.llm import (
+    bpe, chat, html_text, licenses, mixing, near_duplicates, quality_model, quality_rules, token_counts, top_k,
+)
 from trackwise.llm.text import BLANKS, written
 from trackwise.sources.tables import read_table
 
@@ -39,10 +41,14 @@ def source_weight() -> Column:
     return F.element_at(F.array(*map(F.lit, (5, 2, 1))), F.col("source_rank") % 3 + 1)
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text; a null text has none."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(BLANKS.replace("[", "[^"))).cast("long")
+
+
 def sized_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, source, size`` in words and the seeded order of the mix."""
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(BLANKS.replace("[", "[^"))).cast("long")
-    return documents.select("doc_id", "source", size.alias("size"),
+    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                             mixing.order_key("doc_id", "text").alias("order_key"))
 
 
@@ -137,3 +143,34 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages")
     return pages.select("page_id", "url", html_text.extract("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word shingles.
+
+    Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in
+    the group) and ``kept``: whether the document is the one with that id.
+    """
+    groups = near_duplicates.group(read_table(spark, tables, "documents"), width=2)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def token_counts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, and how many are left once lines that repeat
+    an earlier line are deleted.
+
+    Columns: ``doc_id``, ``n_tokens``, ``n_tokens_left`` and
+    ``encoded_again``: characters that had to be encoded for the edits.
+    """
+    tokenizer = bpe.load_tokenizer(spark, word_tokenizer())
+    documents = read_table(spark, tables, "documents").select(
+        "doc_id", "text", token_counts.repeated_line_edits("text").alias("edits"))
+    return documents.select("doc_id", token_counts.recount("text", "edits", tokenizer).alias("c")).select(
+        "doc_id", F.col("c.before").alias("n_tokens"), F.col("c.after").alias("n_tokens_left"), "c.encoded_again")
+
+
+def chat_transcripts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored conversation as a legal transcript; see
+    :func:`chat.transcripts`."""
+    return chat.transcripts(read_table(spark, tables, "conversations"))
