@@ -6,11 +6,13 @@ holds the leading zeros and a few more bits of each bucket's smallest. Classes
 that agree on a band of registers are candidates. Two classes are linked when
 their sketches allow it and their full sets confirm it.
 
-Candidates are not compared all with all. Each band's class with the least key
-is compared with the others first; only classes that are then still in
-different components are compared with each other. Hence a large group of near
-copies costs about one comparison per copy and band, and no link that joins
-two components is missed.
+Candidates are not compared all with all. Each band's class that shares bands
+with the most others, mostly the original of its copies, is compared with the
+others first, which joins most near copies. Of classes
+that still share a band across components, only those are compared that also
+share one of their rarest shingles: sets as similar as asked for must agree
+within that part of them. Hence many texts around one common passage are not
+compared with each other, and no link that joins two components is missed.
 """
 
 from __future__ import annotations
@@ -136,6 +138,47 @@ def linked(width: int, percent: int) -> Column:
     return similar("text_a", "text_b", "registers_a", "registers_b")
 
 
+def hashed_shingles(text: Column | str, width: int) -> Column:
+    """The distinct shingles of a text as ``array<bigint>``."""
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_hashes(split_words(t.as_py()), width).view(np.int64) for t in texts],
+                        pa.list_(pa.int64()))
+    return shingles(text)
+
+
+def rare_pairs(sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """``u, n_u, v, n_v``: sets of different roots that share one of their
+    rarest shingles. ``sets`` has ``set_key, root, text``.
+
+    Two sets of which ``percent`` is shared have a shingle in common among the
+    ``n - ceil(percent * n) + 1`` rarest of either, and of the first they have
+    in common, enough must be left in both. Most sets of a shingle may have
+    one root; they are not paired with each other.
+    """
+    shingles = written(sets.select("set_key", "root", hashed_shingles("text", width).alias("shingles")), "open_sets")
+    seen = shingles.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("seen"))
+    n = F.size("by_rarity")
+    rare = (shingles.select("set_key", "root", F.explode("shingles").alias("shingle")).join(seen, "shingle")
+            .groupBy("set_key", "root").agg(F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("by_rarity"))
+            .select("set_key", "root", n.cast("long").alias("n"), F.posexplode(F.slice(
+                "by_rarity", F.lit(1), n - F.ceil(n * percent / F.lit(100)).cast("int") + 1)).alias("before", "s"))
+            .where("s.seen > 1").select("set_key", "root", "n", (F.col("n") - F.col("before")).alias("left"), "s.shingle"))
+    rare = written(rare, "rare_shingles")
+    main = (rare.groupBy("shingle", "root").agg(F.count("*").alias("sets"))
+            .groupBy("shingle").agg(F.max(F.struct("sets", "root"))["root"].alias("main"), F.count("*").alias("roots"))
+            .where("roots > 1").drop("roots"))
+    shared = rare.join(main, "shingle")
+    u = shared.where("root != main").select("shingle", F.col("set_key").alias("u"), F.col("n").alias("n_u"),
+                                            F.col("root").alias("root_u"), F.col("left").alias("left_u"))
+    v = shared.select("shingle", F.col("set_key").alias("v"), F.col("n").alias("n_v"), F.col("root").alias("root_v"),
+                      F.col("left").alias("left_v"), (F.col("root") == F.col("main")).alias("v_main"))
+    enough = (100 + percent) * F.least("left_u", "left_v") >= percent * (F.col("n_u") + F.col("n_v"))
+    return (u.join(v, "shingle").where((F.col("root_u") != F.col("root_v")) & enough
+                                       & (F.col("v_main") | (F.col("root_u") < F.col("root_v"))))
+            .select("u", "n_u", "v", "n_v"))
+
+
 def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, text_key, n_shingles, root, component_id`` for every document.
 
@@ -155,8 +198,7 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("registers", k * BAND_ROWS + 1, BAND_ROWS)))
     bands = classes.select("set_key", "n_shingles", F.explode(band).alias("band"))
-    crowded = (bands.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("set_key", "n_shingles")).alias("hub"))
-               .where("n > 1").drop("n"))
+    crowded = bands.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = written(bands.join(crowded, "band"), "band_members")
     contents = written(
         documents.select("doc_id", "text", text_key.alias("text_key")).join(
@@ -172,19 +214,20 @@ def group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         return (pairs.where(near).select("u", "v").distinct().join(side("u", "a"), "u").join(side("v", "b"), "v")
                 .where(linked(width, percent)).select("u", "v"))
 
-    to_hub = members.where(F.col("set_key") != F.col("hub.set_key")).select(
+    weights = members.groupBy("set_key").agg(F.sum("crowd").alias("weight"))
+    weighted = members.join(weights, "set_key")
+    hubs = weighted.groupBy("band").agg(F.max(F.struct("weight", "set_key", "n_shingles")).alias("hub"))
+    to_hub = weighted.join(hubs, "band").where(F.col("set_key") != F.col("hub.set_key")).select(
         F.col("hub.set_key").alias("u"), F.col("hub.n_shingles").alias("n_u"),
         F.col("set_key").alias("v"), F.col("n_shingles").alias("n_v"))
     links = written(confirmed(to_hub), "links")
-    rooted = members.select("band", "set_key", "n_shingles").join(
+    rooted = members.select("band", "set_key").join(
         components(links).withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "band", "set_key", "n_shingles", F.coalesce("root", "set_key").alias("root"))
+        "band", "set_key", F.coalesce("root", "set_key").alias("root"))
     apart = (rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
              .where("least < most").select("band"))
-    open_bands = written(rooted.join(apart, "band"), "open_bands")
-    u, v = (open_bands.select("band", *(F.col(c).alias(a) for c, a in zip(("set_key", "n_shingles", "root"), names, strict=True)))
-            for names in (("u", "n_u", "root_u"), ("v", "n_v", "root_v")))
-    across = u.join(v, "band").where("root_u < root_v")
+    open_sets = rooted.join(apart, "band").select("set_key", "root").distinct()
+    across = rare_pairs(contents.join(open_sets, "set_key"), width, percent)
     roots = components(links.unionByName(written(confirmed(across), "links")))
 
     classed = sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(
