@@ -19,6 +19,7 @@ import json
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -249,25 +250,36 @@ class WordEncoder:
                 np.int32(self.special[r]).tobytes() if k % 2 else encoded.get(r, b"") for k, r in enumerate(split))
         self.known.update(encoded)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers."""
-        out: list[bytes] = []
-        block, chars = [], 0
-        for text in texts:
-            block.append(split_spaces(text or ""))
-            chars += len(text or "")
-            if chars >= BLOCK_CHARS:
-                out += self._encode_block(block)
-                block, chars = [], 0
-        return out + self._encode_block(block)
-
-    def _encode_block(self, block: list[list[str]]) -> list[bytes]:
+    def prepare(self, split: list[list[str]]) -> None:
+        """Learn all new pieces of several split texts at once, which costs
+        far less than text by text."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
-        new = set().union(*block).difference(self.known)
+        new = set().union(*split).difference(self.known)
         if new:
             self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in block]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit integers."""
+        out: list[bytes] = []
+        for block in blocks(texts):
+            split = [split_spaces(text or "") for text in block]
+            self.prepare(split)
+            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        return out
+
+
+def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Texts in runs of about :data:`BLOCK_CHARS` characters."""
+    block, chars = [], 0
+    for text in texts:
+        block.append(text)
+        chars += len(text or "")
+        if chars >= BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    if block:
+        yield block
 
 
 @lru_cache(maxsize=2)

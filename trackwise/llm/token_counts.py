@@ -56,7 +56,7 @@ class CountTree:
         """Replace ranges of the text by other texts and update the sums.
 
         Positions are those of the text as built. Edits are taken in order of
-        position; an edit that begins within an earlier one begins at its end.
+        position, those at one position as given; an edit that begins within an earlier one begins at its end.
         Returns how many characters were encoded for it.
         """
         text, old, new, leaves = self.text, [], [], []
@@ -72,18 +72,18 @@ class CountTree:
             new.append("".join(parts) + text[done:end])
             leaves.append(start)
 
-        for first, last, instead in sorted((max(a, 0), min(b, len(text)), t or "") for a, b, t in edits):
+        for first, last, instead in sorted(edits, key=lambda edit: edit[0]):
             first = max(min(first, len(text)), done)
-            last = max(last, first)
+            last = max(min(last, len(text)), first)
             if parts is not None and not bpe.SPACES.search(text, stop, first):
-                parts += [text[done:first], instead]
+                parts += [text[done:first], instead or ""]
             else:
                 if parts is not None:
                     close()
                 start = first
                 while start > done and not is_space(text[start - 1]):
                     start -= 1
-                parts = [text[start:first], instead]
+                parts = [text[start:first], instead or ""]
             stop = done = last
         if parts is not None:
             close()
@@ -109,12 +109,14 @@ def recount(text: Column | str, edits: Column | str, tokenizer: Broadcast) -> Co
     """
     @F.arrow_udf(COUNTS)
     def counts(texts: pa.Array, edits: pa.Array) -> pa.Array:
-        encoder, out = bpe.encoder(tokenizer.value), []
-        for text, own in zip(texts, edits, strict=True):
-            tree = CountTree(text.as_py() or "", encoder)
-            before = tree.total
-            again = tree.apply((e["start"], e["stop"], e["text"]) for e in own.as_py() or ())
-            out.append({"before": before, "after": tree.total, "encoded_again": again})
+        encoder, out, rest = bpe.encoder(tokenizer.value), [], iter(edits.to_pylist())
+        for block in bpe.blocks(texts.to_pylist()):
+            encoder.prepare([bpe.split_spaces(text or "") for text in block])
+            for text in block:
+                tree = CountTree(text or "", encoder)
+                before = tree.total
+                again = tree.apply((e["start"], e["stop"], e["text"]) for e in next(rest) or ())
+                out.append({"before": before, "after": tree.total, "encoded_again": again})
         return pa.array(out, pa.struct([("before", pa.int64()), ("after", pa.int64()), ("encoded_again", pa.int64())]))
     return counts(text, edits)
 
