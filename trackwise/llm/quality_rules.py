@@ -62,17 +62,22 @@ def measures(documents: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``: characters in words; ``n_symbols``:
     characters of ``#*$%&|<>``; ``n_dup_lines``: lines with a word that equal
     an earlier line; ``n_repeat_words``: see :func:`repeat_words`. A null text
-    has no words.
+    has no words. Columns that have these names already are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0)
-    return documents.withColumn("tokens", words(F.col("text"))).withColumns({
-        "n_words": F.size("tokens").cast("long"),
-        "word_chars": F.length(F.array_join("tokens", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": bound(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"),
-        "n_repeat_words": repeat_words(F.col("tokens")),
-    }).drop("tokens")
+
+    def of_tokens(tokens: Column) -> Column:
+        return F.struct(
+            F.size(tokens).cast("long").alias("n_words"),
+            F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            bound(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+            repeat_words(tokens).alias("n_repeat_words"))
+
+    # generated columns keep later filters from computing the measures again
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return documents.drop(*names).select("*", F.inline(F.array(bound(words(F.col("text")), of_tokens))))
 
 
 def base_failed() -> Column:
