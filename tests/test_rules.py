@@ -1,6 +1,6 @@
 """The detector, state and query rules on small hand-built event sequences,
-including the boundary cases of every threshold. All trackers, positions and
-readings here are made up for the tests."""
+including the boundary cases of every threshold. Some sequences are
+well-known cases of the rules, the others are made up for the tests."""
 
 import datetime as dt
 

@@ -10,7 +10,7 @@ from trackwise.operators.sequence import SkewSplit, following, prior_max, traili
 from trackwise.operators.windows import legs
 from trackwise.plans.common import telemetry
 
-SPLITS = [SkewSplit(hot_rows=20, chunk_rows=7), SkewSplit(hot_rows=5, chunk_rows=3, max_hot_keys=1),
+SPLITS = [SkewSplit(hot_rows=20, chunk_rows=7), SkewSplit(hot_rows=5, chunk_rows=3),
           SkewSplit(hot_rows=1, chunk_rows=1)]
 
 
@@ -102,3 +102,14 @@ def test_running_sum(frame, split):
     a = sorted(((r.k, r.seq, r.s) for r in got.collect()), key=repr)
     b = sorted(((r.k, r.seq, r.s) for r in want.collect()), key=repr)
     assert a == b
+
+
+@pytest.mark.parametrize("step", [60 * 86_400_000_000 // 40, 2 ** 48 // 20])
+def test_default_chunk_size_holds_long_positions(spark, step):
+    """Microseconds over 60 days, and ids from several topic partitions."""
+    rows = [("hot", i, i * step) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, i int, pos long")
+    plain, split = (sorted((r.i, tuple(r.last)) for r in trailing(
+        df, "k", ["pos"], "pos", 3, F.col("i"), "last", split=s).collect())
+        for s in (None, SkewSplit(hot_rows=10)))
+    assert plain == split

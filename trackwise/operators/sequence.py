@@ -10,10 +10,7 @@ each chunk gets the few rows it needs from the chunks before or after it:
 
 1. A count, min and max per key (a map-side combined aggregate over two
    columns) finds the hot keys and gives each a chunk span. At most
-   ``rows / hot_rows`` keys can be hot; up to ``max_hot_keys`` of them are
-   collected and broadcast (a proven size bound), and the scans that need
-   only hot rows filter on their ids, which Parquet pushes down. With more
-   hot keys, the statistics are joined without collecting them.
+   ``rows / hot_rows`` keys can be hot; Spark joins their statistics by size.
 2. The frames are computed per ``(key, chunk)``.
 3. The last ``n - 1`` rows of every hot chunk (a per-group top-k that Spark
    limits before the shuffle) are chained per key into a small "halo" table
@@ -37,7 +34,6 @@ class SkewSplit:
 
     hot_rows: int = 20_000_000
     chunk_rows: int = 5_000_000
-    max_hot_keys: int = 10_000
 
 
 DEFAULT_SPLIT = SkewSplit()
@@ -60,14 +56,13 @@ def _stats(df: DataFrame, key: str, pos: Column, split: SkewSplit) -> DataFrame:
             .filter(F.col("_n") > F.lit(split.hot_rows))
             .select(key, "_lo",
                     F.greatest(F.lit(1).cast("bigint"),
-                               F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split.chunk_rows)
-                                      / F.col("_n")).cast("bigint")).alias("_span")))
+                               F.ceil((F.col("_hi") - F.col("_lo") + 1)
+                                      * (F.lit(float(split.chunk_rows)) / F.col("_n"))).cast("bigint")).alias("_span")))
 
 
 @dataclass
 class _Plan:
-    stats: DataFrame           # hot keys with their chunk origin and span
-    hot_filter: Column | None  # a pushable predicate selecting hot rows
+    stats: DataFrame  # hot keys with their chunk origin and span
 
 
 def plan_split(df: DataFrame, key: str, position: str | Column,
@@ -76,13 +71,7 @@ def plan_split(df: DataFrame, key: str, position: str | Column,
     if split is None:
         return None
     stats = _stats(df, key, _pos(position), split)
-    rows = stats.limit(split.max_hot_keys + 1).collect()
-    if not rows:
-        return None
-    if len(rows) <= split.max_hot_keys:
-        small = df.sparkSession.createDataFrame(rows, stats.schema)
-        return _Plan(F.broadcast(small), F.col(key).isin([r[key] for r in rows]))
-    return _Plan(stats, None)
+    return None if stats.isEmpty() else _Plan(stats)
 
 
 def assign_chunks(df: DataFrame, key: str, position: str | Column, plan: _Plan,
@@ -90,10 +79,7 @@ def assign_chunks(df: DataFrame, key: str, position: str | Column, plan: _Plan,
     """Adds ``_chunk`` (0 for ordinary keys) and ``_hot``; with ``only_hot``,
     keeps the hot keys' rows only."""
     pos = _pos(position)
-    src = df
-    if only_hot and plan.hot_filter is not None:
-        src = df.filter(plan.hot_filter)
-    out = (src.join(plan.stats, key, "inner" if only_hot else "left")
+    out = (df.join(plan.stats, key, "inner" if only_hot else "left")
            .withColumn(_HOT, F.col("_span").isNotNull())
            .withColumn(_CHUNK, F.when(F.col(_HOT), F.floor((pos - F.col("_lo")) / F.col("_span")))
                        .otherwise(F.lit(0)).cast("bigint"))

@@ -40,7 +40,6 @@ MONITOR_AS_OF = datetime(2024, 6, 1)
 #: How far arrival times may run out of order across topic partitions before
 #: a timer fires; the watermark trails the latest arrival by this much.
 ARRIVAL_DELAY_S = 600
-RUN_TIMEOUT_S = 900
 
 
 def _us(c) -> Column:
@@ -53,13 +52,10 @@ def _from_us(c) -> Column:
     return F.timestamp_add("MICROSECOND", col, F.expr(_EPOCH))
 
 
-def run_until_done(q: StreamingQuery, timeout_s: int = RUN_TIMEOUT_S) -> None:
-    """Waits for an ``availableNow`` query; stops it and raises if it does not
-    finish in time or failed."""
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"streaming query {q.name} did not finish in {timeout_s} s")
+def run_until_done(q: StreamingQuery) -> None:
+    """Waits for an ``availableNow`` query, however long its backlog takes;
+    raises if it failed."""
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -251,9 +247,8 @@ def _publish_alerts(topic_folder: str | None, servers: str | None, partitions: i
             publish(msgs.select(F.col("tracker_id").alias("key"), "value", "partition"), ALERT_TOPIC,
                     servers=servers)
         if label:
-            (msgs.select(F.concat(F.lit("["), F.col("trigger_type"), F.lit("] "),
-                                  F.col("tracker_id")).alias("alert"), "seq", "event_dt")
-             .show(20, truncate=False))
+            for alert in msgs.select("trigger_type", "tracker_id", "event_dt").toLocalIterator():
+                print(f"[{alert.trigger_type}] {alert.tracker_id} {alert.event_dt}")
     return fn
 
 
