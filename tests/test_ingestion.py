@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 
@@ -5,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from trackwise.plans import ingestion as J
+from trackwise.schemas import RAW_MESSAGE
 from trackwise.sources import wire as Wr
 from tests import wire_model as WM
 from tests.oracle import compare
@@ -53,6 +55,42 @@ def test_decode_alerts_matches_model(spark, request, which):
         assert g.event_trackers == (None if evs is None else [e["trackerId"] for e in evs])
 
 
+# payloads made up for the test
+EVENT_PAYLOADS = [
+    ('{"trackerId":"x"}', None), (' {} ', None), ('{"trackerId":null,"speed":3}', None),
+    ('{"trackerId":"x","triggerInfo":5}', None), ('{"trackerId":"x","meta":{"trackerId":7}}', None),
+    ('{"trackerId":"says \\"trackerId\\":5"}', None), ('{"coordinates":[1,2.5]}', None),
+    ("{'trackerId':'x'}", "malformed"), ('{"trackerId":"x"} trailing', "malformed"),
+    ('{"trackerId":"x"}{"trackerId":"y"}', "malformed"), ('{"trackerId":"x"},{"trackerId":"y"}', "malformed"),
+    ('{"trackerId":"x"}]}', "malformed"), ('{"coordinates":[NaN,1]}', "malformed"),
+    ('{"coordinates":["NaN",1]}', "malformed"), ('{"trackerId":5}', "malformed"),
+    ('{"sourceType":{"a":1}}', "malformed"), ('{"trackerId":true}', "malformed"), ('{"eventDt":5}', "malformed"),
+    ('{"speed":"5"}', "malformed"), ('{"speed":5.5}', "malformed"), ("[]", "malformed"), ("null", "malformed"),
+    ("5", "malformed"), ("[{}]", "malformed"), (" \n", "empty"), (None, "null"),
+]
+ALERT_PAYLOADS = [
+    ('{"triggerType":"POWER_LOST","sourceType":5}', None), ('{"triggerEvents":null}', None),
+    ('{"triggerEvents":[{"trackerId":"x","triggerInfo":5},{}]}', None),
+    ('{"triggerEvents":[{"trackerId":5}]}', "malformed"), ('{"triggerEvents":[{},{"sourceType":[1]}]}', "malformed"),
+    ('{"triggerEvents":[{"speed":"5"}]}', "malformed"), ('{"triggerInfo":5}', "malformed"),
+    ('{"triggerType":"power_lost"}', "malformed"), ('{"triggerId":1} x', "malformed"),
+]
+
+
+@pytest.mark.parametrize("parse,payloads", [(Wr.parse_events, EVENT_PAYLOADS), (Wr.parse_alerts, ALERT_PAYLOADS)],
+                         ids=["events", "alerts"])
+def test_which_payloads_decode(spark, parse, payloads):
+    rows = parse(spark.createDataFrame([(p,) for p, _ in payloads], "payload string")).collect()
+    assert [(r.payload, r.decode_reason) for r in rows] == payloads
+
+
+def test_quarantine_of_clean_topics(spark, tmp_path):
+    raw = spark.createDataFrame([(1, "t", 0, 1, None, dt.datetime(2024, 5, 1), "{}")], RAW_MESSAGE)
+    for name in ("telemetry_messages", "alert_messages"):
+        raw.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert J.quarantine_malformed_messages(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_malformed_counts_and_quarantine(spark, request, which):
     root = request.getfixturevalue(which)

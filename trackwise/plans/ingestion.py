@@ -70,9 +70,9 @@ def quarantine_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Writes every message that cannot be decoded, with its reason, to a
     quarantine folder (partitioned by topic and reason) and returns it."""
     out = fresh_output(spark, "quarantine")
-    (failed_messages(spark, root)
-     .write.mode("append").partitionBy("topic", "reason").parquet(out))
-    return spark.read.parquet(out).select("topic", "topic_partition", "topic_offset", "reason",
+    failed = failed_messages(spark, root)
+    failed.write.mode("append").partitionBy("topic", "reason").parquet(out)
+    return spark.read.schema(failed.schema).parquet(out).select("topic", "topic_partition", "topic_offset", "reason",
                                           "payload")
 
 

@@ -6,10 +6,17 @@ corrupt-record column, so bad payloads are caught per row on the JVM, not in
 Python: a number in quotes, a fraction in an integer field, an integer that
 does not fit, another date layout or a non-object payload marks the row as
 malformed. Unknown fields are ignored; missing ones are null.
+
+``from_json`` reads the first value of a text and ignores what follows it. The
+payload is therefore parsed as the only element of a surrounding document, so
+that text after the object, or a second object, is noticed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +29,8 @@ _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "timestampNTZFormat": WIRE_TIME_FORMAT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 #: Snake-case names of decoded wire-event fields.
@@ -32,53 +41,61 @@ EVENT_COLUMNS = {
 }
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-
-
-def failure_reason(payload: Column, parsed: Column, extra_bad: Column | None = None) -> Column:
-    """``'null'``, ``'empty'`` (empty or white space only), ``'malformed'``
-    or null when the payload decodes."""
-    bad = parsed.isNull() | parsed[_CORRUPT].isNotNull()
-    if extra_bad is not None:
-        bad = bad | F.coalesce(extra_bad, F.lit(False))
-    return (F.when(payload.isNull(), F.lit("null"))
-            .when(F.trim(payload, F.lit(" \t\n\r\f\u000b")) == "", F.lit("empty"))
-            .when(bad, F.lit("malformed")))
-
-
-def _object_only(payload: Column) -> Column:
-    """True when the payload's first non-blank character opens a JSON object."""
-    return F.ltrim(payload, F.lit(" \t\n\r")).startswith("{")
-
-
 #: Wire fields that must be JSON strings (or null). ``from_json`` would
 #: silently turn a number, boolean, array or object in a string field into
-#: text, so these are checked on the raw payload.
-TEXT_FIELDS = ("trackerId", "sourceType", "eventDt", "triggerId", "triggerType", "triggerInfo",
-               "triggerDt")
-_NON_TEXT = r'"(' + "|".join(TEXT_FIELDS) + r')"\s*:\s*[-0-9tf\[{]'
-
-
-def _non_text_field(payload: Column) -> Column:
-    """True when a text field of the payload holds a non-string JSON value."""
-    return payload.rlike(_NON_TEXT)
-
-
-def _parse_once(raw: DataFrame, parsed: Column) -> DataFrame:
-    """Adds ``_p``, the parsed payload, evaluated once per row. The
-    one-element ``explode`` keeps the optimizer from copying the parser into
-    every later filter and field reference."""
-    return raw.select("*", F.explode(F.array(parsed)).alias("_p"))
+#: text, so the payloads in which one may hold such a value are parsed again
+#: with their types kept.
+EVENT_TEXT_FIELDS = ("trackerId", "sourceType")
+ALERT_TEXT_FIELDS = ("trackerId", "triggerId", "triggerType", "triggerInfo")
+_MAYBE_NON_TEXT = r'"(' + "|".join(dict.fromkeys(EVENT_TEXT_FIELDS + ALERT_TEXT_FIELDS)) + r')"\s*:\s*[-0-9tf\[{]'
+
+
+def _non_text(value: Column, fields: tuple[str, ...]) -> Column:
+    """True when one of the fields of a parsed JSON object is not a string."""
+    def other(field: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
+        return ~F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")
+    return reduce(Column.__or__, map(other, fields))
+
+
+def _non_text_event(payload: Column) -> Column:
+    return F.when(payload.rlike(_MAYBE_NON_TEXT),
+                  _non_text(F.try_parse_json(payload), EVENT_TEXT_FIELDS)).otherwise(False)
+
+
+def _non_text_alert(payload: Column) -> Column:
+    """As for events, with the events that the alert carries."""
+    value = F.try_parse_json(payload)
+    carried = F.try_variant_get(value, "$.triggerEvents", "array<variant>")
+    return F.when(payload.rlike(_MAYBE_NON_TEXT), _non_text(value, ALERT_TEXT_FIELDS) | F.coalesce(
+        F.exists(carried, lambda e: _non_text(e, EVENT_TEXT_FIELDS)), F.lit(False))).otherwise(False)
+
+
+def _parse(raw: DataFrame, payload: str, schema: T.StructType, bad: Callable[[Column, Column], Column]) -> DataFrame:
+    """Adds ``wire``, the parsed payload, and ``decode_reason``: ``'null'``,
+    ``'empty'`` (empty or white space only), ``'malformed'`` or null when the
+    payload decodes. ``bad(text, wire)`` tells what else is malformed.
+
+    The one-element ``explode`` keeps the optimizer from copying the parser
+    into every later filter and field reference."""
+    text = F.col(payload)
+    document = T.StructType([
+        T.StructField("messages", T.ArrayType(schema)), T.StructField("closed", T.BooleanType()),
+        T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"messages":['), text, F.lit('],"closed":true}')), document, _OPTIONS)
+    wire = F.get(F.col("_p.messages"), 0)
+    decodes = (F.col(f"_p.{_CORRUPT}").isNull() & F.col("_p.closed") & (F.size("_p.messages") == 1)
+               & wire.isNotNull() & ~bad(text, wire))
+    reason = (F.when(text.isNull(), F.lit("null"))
+              .when(F.trim(text, F.lit(" \t\n\r\f\u000b")) == "", F.lit("empty"))
+              .when(~F.coalesce(decodes, F.lit(False)), F.lit("malformed")))
+    return (raw.select("*", F.explode(F.array(parsed)).alias("_p"))
+            .select(*raw.columns, wire.alias("wire"), reason.alias("decode_reason")))
 
 
 def parse_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
-    """Adds ``wire`` (the parsed event struct; its extra ``_corrupt_record``
-    field is to be ignored) and ``decode_reason``."""
-    d = _parse_once(raw, F.from_json(F.col(payload), _with_corrupt(WIRE_EVENT), _OPTIONS))
-    extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload))
-    return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
-            .withColumnRenamed("_p", "wire"))
+    """Adds ``wire`` (the parsed event struct) and ``decode_reason``."""
+    return _parse(raw, payload, WIRE_EVENT, lambda text, wire: _non_text_event(text))
 
 
 def decode_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
@@ -93,11 +110,10 @@ def decode_events(raw: DataFrame, payload: str = "payload") -> DataFrame:
 def parse_alerts(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds ``wire`` (the parsed alert struct) and ``decode_reason``. An alert
     type other than the four known ones, in exact case, fails decoding."""
-    d = _parse_once(raw, F.from_json(F.col(payload), _with_corrupt(WIRE_ALERT), _OPTIONS))
-    bad_type = F.col("_p.triggerType").isNotNull() & ~F.col("_p.triggerType").isin(*ALERT_TYPES)
-    extra = ~_object_only(F.col(payload)) | _non_text_field(F.col(payload)) | bad_type
-    return (d.withColumn("decode_reason", failure_reason(F.col(payload), F.col("_p"), extra))
-            .withColumnRenamed("_p", "wire"))
+    def bad(text: Column, wire: Column) -> Column:
+        unknown = wire["triggerType"].isNotNull() & ~wire["triggerType"].isin(*ALERT_TYPES)
+        return unknown | _non_text_alert(text)
+    return _parse(raw, payload, WIRE_ALERT, bad)
 
 
 def decode_alerts(raw: DataFrame, payload: str = "payload") -> DataFrame:
