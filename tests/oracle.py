@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("tracker_events", "telemetry_messages", "alert_messages", "trigger_log", "tracker_state",
-          "track_requests")
+          "track_requests", "fleet_assignments")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -18,6 +18,7 @@ CASES = [
     ("export_tracks", Fl.export_tracks, Fl.EXPORT_TRACKS_SQL),
     ("daily_alert_counts", R.daily_alert_counts, R.DAILY_ALERT_COUNTS_SQL),
     ("tracker_daily_summary", R.tracker_daily_summary, R.TRACKER_DAILY_SUMMARY_SQL),
+    ("fleet_daily_report", R.fleet_daily_report, R.FLEET_DAILY_REPORT_SQL),
     ("arrival_lag_by_tracker", R.arrival_lag_by_tracker, R.ARRIVAL_LAG_BY_TRACKER_SQL),
     ("late_event_counts_by_day", R.late_event_counts_by_day, R.LATE_EVENT_COUNTS_BY_DAY_SQL),
     ("repeated_payload_report", R.repeated_payload_report, R.REPEATED_PAYLOAD_REPORT_SQL),

@@ -11,6 +11,7 @@ CASES = [
     ("refresh_tracker_snapshot", J.refresh_tracker_snapshot, J.REFRESH_TRACKER_SNAPSHOT_SQL),
     ("offline_trackers", J.offline_trackers, J.OFFLINE_TRACKERS_SQL),
     ("fleet_online_summary", J.fleet_online_summary, J.FLEET_ONLINE_SUMMARY_SQL),
+    ("fleet_status_board", J.fleet_status_board, J.FLEET_STATUS_BOARD_SQL),
     ("quiet_trackers_as_of", J.quiet_trackers_as_of, J.QUIET_TRACKERS_AS_OF_SQL),
     ("incremental_snapshot_by_day", J.incremental_snapshot_by_day, J.INCREMENTAL_SNAPSHOT_BY_DAY_SQL),
 ]

@@ -2,18 +2,20 @@
 snapshot, profile flags, the online flag and day-by-day versions.
 
 The previous snapshot ``tracker_state`` was taken at 2024-05-01 00:00.
-Snapshot versions are written to new folders, so a version is never
-modified in place and a rerun of the same inputs rewrites the same version.
+Every run writes its snapshot to a new folder, so an earlier version is never
+modified.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trackwise.functions.timefmt import ntz
 from trackwise.operators import state as S
+from trackwise.operators.assignments import assigned_at
 from trackwise.plans.common import stable_output, telemetry
 from trackwise.schemas import MEASURES
 from trackwise.sources import fs
@@ -52,11 +54,11 @@ LATEST_TRACKER_STATE_SQL = "WITH " + _LATEST_CTE + "SELECT * FROM latest"
 
 
 def _write_version(spark: SparkSession, df: DataFrame, job: str, root: str) -> DataFrame:
-    """Writes ``df`` as the version of ``job`` for these inputs and returns
-    it read back; a retried run overwrites the same version."""
-    path = stable_output(spark, job, root)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Writes ``df`` as a new version of ``job`` for the tables under
+    ``root``, beside the earlier ones, and returns it read back."""
+    path = f"{stable_output(spark, job, root)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def merge_tracker_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -201,6 +203,29 @@ FROM refreshed GROUP BY online2
 """
 
 
+def fleet_status_board(spark: SparkSession, root: str, as_of: datetime = QUIET_AS_OF) -> DataFrame:
+    """Per fleet at ``as_of``: its trackers in the refreshed snapshot, how many
+    are online and offline, and how many have been silent for over a day.
+    Trackers without a fleet are counted under a null ``fleet_id``."""
+    fleets = assigned_at(read_table(spark, root, "fleet_assignments"), ntz(as_of))
+    cutoff = ntz(as_of - timedelta(hours=24))
+    silent = F.col("last_event_dt").isNull() | (F.col("last_event_dt") < cutoff)
+    return (refreshed_snapshot(spark, root).join(fleets, "tracker_id", "left").groupBy("fleet_id")
+            .agg(F.count("*").alias("trackers"), F.count_if("online").alias("online"),
+                 F.count_if(~F.col("online")).alias("offline"), F.count_if(silent).alias("silent_1d")))
+
+
+FLEET_STATUS_BOARD_SQL = "WITH " + _REFRESH_CTE + """,
+a AS (SELECT * FROM fleet_assignments WHERE assigned_dt <= TIMESTAMP '2024-05-29 00:00:00'
+      QUALIFY row_number() OVER (PARTITION BY tracker_id ORDER BY assigned_dt DESC, assignment_id DESC) = 1)
+SELECT a.fleet_id, count(*) AS trackers, count(*) FILTER (WHERE online2) AS online,
+       count(*) FILTER (WHERE NOT online2) AS offline,
+       count(*) FILTER (WHERE last_event_dt IS NULL
+                        OR last_event_dt < TIMESTAMP '2024-05-28 00:00:00') AS silent_1d
+FROM refreshed r LEFT JOIN a ON r.tracker_id = a.tracker_id GROUP BY a.fleet_id
+"""
+
+
 def quiet_trackers_as_of(spark: SparkSession, root: str, as_of: datetime = QUIET_AS_OF,
                          threshold_h: int = 24) -> DataFrame:
     """Trackers whose merged snapshot got no newer event for over a day."""

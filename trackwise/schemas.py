@@ -99,6 +99,15 @@ TRACK_REQUESTS = T.StructType([
     T.StructField("since", T.TimestampNTZType()),
 ])
 
+#: Which fleet and vehicle a tracker belongs to, from ``assigned_dt`` on.
+FLEET_ASSIGNMENTS = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("tracker_id", T.StringType()),
+    T.StructField("fleet_id", T.LongType()),
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("assigned_dt", T.TimestampNTZType()),
+])
+
 TABLES = {
     "tracker_events": TRACKER_EVENTS,
     "telemetry_messages": RAW_MESSAGE,
@@ -106,6 +115,7 @@ TABLES = {
     "trigger_log": TRIGGER_LOG,
     "tracker_state": TRACKER_STATE,
     "track_requests": TRACK_REQUESTS,
+    "fleet_assignments": FLEET_ASSIGNMENTS,
 }
 
 #: Measures a telemetry row carries besides its key, order and times.
