@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 #: Slices of the random order per source, as bits of the order key.
 SLICE_BITS = 12
 KEY_BITS = 63
+#: Parts that a source's documents are spread over where they meet its plan.
+SPREAD_BITS = 8
 
 
 def order_key(*columns: str | Column, seed: int = 0) -> Column:
@@ -88,11 +90,14 @@ def plan_mix(sized: DataFrame, weight: Column, share: float = 1.0, max_epochs: f
 
 def with_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to every document its source's plan, and ``taken``: the words that
-    the mix takes of it, repeats counted."""
-    plan = plan.withColumnRenamed("source", "of")
+    the mix takes of it, repeats counted. The plan stands once per part of
+    the random order, so that a large source is not joined in one task."""
+    part = F.shiftright("order_key", KEY_BITS - SPREAD_BITS)
+    plan = plan.withColumnRenamed("source", "of").withColumn(
+        "of_part", F.explode(F.sequence(F.lit(0), F.lit(2 ** SPREAD_BITS - 1)).cast("array<bigint>")))
     extra = (F.when(F.col("order_key") < F.col("cut"), F.col("size"))
              .when(F.col("order_key") == F.col("cut"), F.least("size", "cut_words")).otherwise(0))
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (part == F.col("of_part"))).drop("of", "of_part")
             .withColumn("taken", F.col("whole") * F.col("size") + extra))
 
 
