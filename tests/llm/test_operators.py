@@ -171,6 +171,30 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+PROSE = "A sentence of the article, long enough to be read as prose, and then some more of it."
+MENU = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<html><head><title>T</title><body><p>{PROSE}</p></body></html>", PROSE),
+    (f"<head><meta charset=utf-8><p>{PROSE}", PROSE),
+    (f"<body><form action=x><div><p>{PROSE}</p></div><input name=q></form></body>", PROSE),
+    (f"<div class=layout-sidebar-right><nav>{MENU}</nav><article><p>{PROSE}</p></article></div>", PROSE),
+    (f"<div class=layout-sidebar-right><div class=sidebar>{MENU}</div><div><p>{PROSE}</p></div></div>", PROSE),
+    (f"<div class=x-widget><p>{PROSE}</p></div>" * 3, "\n".join([PROSE] * 3)),
+    (f"<article><h2 class=section-header>Part</h2><p>{PROSE}</p></article>", f"Part\n{PROSE}"),
+    (f"<article><header><div><h1>Title</h1><p>Lead.</p></div></header><p>{PROSE}</p></article>", f"Title\nLead.\n{PROSE}"),
+    (f"<article><p>One <span class=share>Share</p><p>{PROSE}</p></article>", f"One\n{PROSE}"),
+    (f"<article><div><span class=share>Share</div><p>{PROSE}</p></article>", PROSE),
+    (f"<article><p>{PROSE}</p><span class=share><div>Share</div></span><p>End.</p></article>", f"{PROSE}\nEnd."),
+    (f"<nav>{MENU}</nav><header><p>Site</p></header><div><p>{PROSE}</p></div><footer><p>{PROSE}</p></footer>", PROSE),
+    (f"<article><p>Short.</p></article><div class=comments><article><p>{PROSE}</p></article></div>", "Short."),
+    (f"<article><p>Short.</p><div class=comments><article><p>{PROSE}</p></article></div></article>", "Short."),
+    (f"<main><h1>T</h1><aside><article><p>{PROSE}</p></article></aside></main>", f"T\n{PROSE}")])
+def test_marks_drop_only_what_is_around_the_article(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_transcripts_are_legal_and_blocks_join(spark, monkeypatch):
     # made-up chat turns
     turns = [("user", "a"), ("user", "b"), ("system", "c"), (None, "d"), ("assistant", None), ("gpt", "<|im_end|>")]

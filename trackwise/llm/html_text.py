@@ -3,8 +3,9 @@
 Every block of text passes points to its container and, discounted, to the
 containers further up: points for its length and its commas, less the share of
 its text that is in links. The best container holds the article; siblings that
-score well or read like prose are kept with it. Parts that are never article
-text, by element or by the words of their class or id, are left out first.
+score well or read like prose are kept with it. Parts around the article, by
+element or by the words of their class or id, are left out first, unless they
+turn out to hold the article.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
 #: Elements whose content is never article text.
-DROPPED = frozenset("""head script style noscript template svg math canvas iframe object embed audio video map nav
-    header footer aside form button select textarea input option datalist dialog menu""".split())
+DROPPED = frozenset("""head script style noscript template svg math canvas iframe object embed audio video map
+    select textarea input option datalist""".split())
+#: Elements around an article.
+OUTER = frozenset("nav header footer aside button dialog menu".split())
+#: Elements that stand in a head; any other ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that flow within a block; they don't end it.
@@ -36,6 +41,8 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising sponsor sp
     navigation menu breadcrumb breadcrumbs pagination pager header footer masthead sidebar aside widget widgets related
     recommended share sharing social comment comments commentlist disqus respond reply replies toolbar skip
     contentinfo complementary search""".split())
+#: Those of parts with texts of their own, which may be longer than the article.
+APART = frozenset("""comment comments commentlist disqus respond reply replies related recommended""".split())
 #: Classes that only say what the element goes with.
 BESIDE = frozenset("has with no without".split())
 #: Classes of an element that is the article.
@@ -53,6 +60,9 @@ class Node:
     points: float = 0.0
     dropped: bool = False
     article: bool = False
+    mark: str = ""  # the word or element name that places it around the article
+    closed: bool = False
+    prose: int = 0  # characters outside links, with those of inner containers
 
 
 @dataclass(eq=False)
@@ -67,10 +77,12 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.here = Node("html", None)
+        self.nodes = [self.root]
         self.run: list[str] = []
         self.linked = 0
         self.in_link = False
         self.hidden: list[str] = []
+        self.hidden_mark = ""
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.run)).strip()
@@ -78,24 +90,44 @@ class TreeBuilder(HTMLParser):
             self.here.items.append(Block(text, self.linked))
         self.run, self.linked, self.in_link = [], 0, False
 
+    def open(self, node: Node) -> None:
+        self.here.items.append(node)
+        self.nodes.append(node)
+        self.here = node
+
+    def leave_head(self) -> None:
+        node = self.here
+        while node.parent and node.tag != "head":
+            node = node.parent
+        if node.parent:
+            self.end_block()
+            self.here = node.parent
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.here.tag in ("head", "title") and tag not in IN_HEAD:
+            self.leave_head()
         if tag == "br":
             self.run.append(" ")
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
-            return
         if tag in INLINE:
-            if tag == "a":
+            if self.hidden:
+                if tag == self.hidden[-1]:
+                    self.hidden.append(tag)
+            elif tag == "a":
                 self.in_link = True
-            elif tag not in VOID and surrounds(tag, attrs):
+            elif tag not in VOID and (mark := surrounds(tag, attrs)):
                 self.hidden.append(tag)
+                self.hidden_mark = mark
+            return
+        if self.hidden and tag in VOID:
             return
         self.end_block()
         if tag in VOID:
             return
         if self.here.tag == "p" or self.here.tag in HEADINGS:
             self.here = self.here.parent
+        elif self.hidden and tag not in SIBLINGS:  # blocks in an inline element: it is a container
+            self.open(Node(self.hidden[0], self.here, dropped=self.here.dropped, mark=self.hidden_mark))
+        self.hidden.clear()
         if tag in SIBLINGS:
             node = self.here
             while node.parent and node.tag not in ENCLOSING and node.tag not in SIBLINGS[tag]:
@@ -103,12 +135,13 @@ class TreeBuilder(HTMLParser):
             while node.parent and node.tag in SIBLINGS[tag]:
                 node = node.parent
                 self.here = node
-        node = Node(tag, self.here, dropped=self.here.dropped or tag in DROPPED or surrounds(tag, attrs),
-                    article=tag in ("article", "main") or bool(attrs) and not ARTICLE.isdisjoint(names(attrs)))
-        if tag in HEADINGS and self.here.tag == "header" and self.here.parent.article:
-            node.dropped = self.here.parent.dropped
-        self.here.items.append(node)
-        self.here = node
+        article = tag in ("article", "main")
+        words = names(attrs) if attrs else []
+        if article:
+            article = all(APART.isdisjoint(w.split("-")) for w in words)
+        self.open(Node(tag, self.here, dropped=self.here.dropped or tag in DROPPED,
+                       article=article or not ARTICLE.isdisjoint(words),
+                       mark=tag if tag in OUTER or tag == "form" else surrounds(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -116,21 +149,26 @@ class TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            return
         if tag in INLINE:
+            if self.hidden:
+                if tag == self.hidden[-1]:
+                    self.hidden.pop()
+                return
             self.in_link = self.in_link and tag != "a"
-            return
+            if self.here.tag != tag:
+                return
         self.end_block()
+        self.hidden.clear()
         node = self.here
         while node.parent and node.tag != tag:
             node = node.parent
         if node.parent:
+            node.closed = True
             self.here = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.here.tag == "head" and data.strip():
+            self.leave_head()
         if not self.hidden and not self.here.dropped:
             self.run.append(data)
             if self.in_link:
@@ -143,14 +181,99 @@ def names(attrs: list) -> list[str]:
     return re.sub(r"[^a-z\s]+", "-", re.sub(r"([a-z])([A-Z])", r"\1-\2", found).lower()).split()
 
 
-def surrounds(tag: str, attrs: list) -> bool:
-    """Whether an element's attributes mark it as outside the article."""
+def surrounds(tag: str, attrs: list) -> str:
+    """The word that marks an element as outside the article, if any."""
     if not attrs or tag in ("html", "body", "article", "main"):
-        return False
+        return ""
+    words = [w for n in names(attrs) if (w := n.split("-"))[0] not in BESIDE]
+    found = [x for w in words for x in w if x in AROUND and not (x == "header" and tag in HEADINGS)]
     if any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
-        return True
-    words = (n.split("-") for n in names(attrs))
-    return any(w[0] not in BESIDE and not AROUND.isdisjoint(w) for w in words)
+        found.append("hidden")
+    return next((x for x in found if x in APART), found[0] if found else "")
+
+
+def weigh(nodes: list[Node]) -> int:
+    """Set every container's ``prose``; returns the page's."""
+    for node in nodes:
+        node.prose = 0 if node.dropped else sum(len(i.text) - i.linked for i in node.items if isinstance(i, Block))
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.prose += node.prose
+    return nodes[0].prose
+
+
+def holders(articles: list[Node]) -> set[Node]:
+    """The containers around any of ``articles``."""
+    found: set[Node] = set()
+    for node in articles:
+        while node.parent and node.parent not in found:
+            node = node.parent
+            found.add(node)
+    return found
+
+
+def drop_surroundings(nodes: list[Node]) -> None:
+    """Take the text out of the marked containers, given in page order.
+
+    A mark does not count on a container that holds the article: an article
+    element, or most of the page's prose. Nor does a word that marks most of
+    the prose in many small containers. Elements and words for parts with
+    texts of their own count, unless no article has a paragraph outside such
+    parts; then the one with the longest article is kept.
+    """
+    total = weigh(nodes)
+    articles = [n for n in nodes if n.article and n.tag in ("article", "main") and n.prose]
+    around = holders(articles)
+    inner = [n for n in articles if n not in around]
+    apart, told = set(), False
+    for node in nodes:
+        if node.mark in OUTER or node.mark in APART or node.parent in apart:
+            apart.add(node)
+        elif node.tag == "p" and node.prose and not told:
+            told = not holders([node]).isdisjoint(articles)
+    around_longest = holders([max(inner, key=lambda n: n.prose)] if inner and not told else [])
+    unread = {n for n in nodes if n.dropped}
+    for node in nodes:
+        if node.mark in OUTER or node.mark in APART:
+            if node in around_longest or not node.closed and 2 * node.prose > total:
+                node.mark = ""
+            else:
+                node.dropped = True
+        node.dropped = node.dropped or node.parent is not None and node.parent.dropped
+    total = weigh(nodes)
+    marked, within = set(), set()  # inside a marked container, inside an article
+    for node in nodes:
+        if node.mark or node.parent in marked:
+            marked.add(node)
+        if node.article or node.parent in within:
+            within.add(node)
+    # beside a known article, a marked part must hold nearly all prose to count as one
+    most = 0.8 if any(n.article and n.prose and n not in marked for n in nodes) else 0.5
+    for node in nodes:
+        if node.mark and not node.dropped and (
+                node in around or node.prose > (0.5 if node in within else most) * total
+                or node.tag in INLINE and not node.closed):
+            node.mark = ""
+    by_word: dict[str, int] = {}
+    under: dict[Node | None, frozenset] = {None: frozenset()}
+    for node in nodes:
+        under[node] = under[node.parent] | {node.mark} if node.mark else under[node.parent]
+        if under[node] and not node.dropped:
+            own = sum(len(i.text) - i.linked for i in node.items if isinstance(i, Block))
+            for word in under[node]:
+                by_word[word] = by_word.get(word, 0) + own
+    titles = set()  # an article's own header and the containers in it
+    for node in nodes:
+        above = node.parent
+        lost = above is not None and above.dropped
+        node.dropped = node in unread or lost or bool(node.mark) and (
+            node.mark in OUTER or node.mark in APART or by_word.get(node.mark, 0) <= most * total)
+        if node.tag == "header" and above.article and not lost or above in titles and not node.mark:
+            titles.add(node)
+            if node.tag == "p" or node.tag in HEADINGS:
+                node.dropped = node in unread
+        if node.dropped:
+            node.items = [i for i in node.items if isinstance(i, Node)]
 
 
 def give_points(root: Node) -> list[Node]:
@@ -209,6 +332,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     builder.end_block()
+    drop_surroundings(builder.nodes)
     scored = give_points(builder.root)
     if not scored:
         return ""
