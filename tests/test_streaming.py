@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -199,6 +200,26 @@ def test_live_alert_counts_and_hourly(spark, sf01):
     assert hourly.count() > 0
 
 
+def test_hourly_counts_keep_every_event_beside_a_fast_clock(spark, sf01):
+    folder, files = _split_topic(sf01, "telemetry_messages", 3)
+    first = pq.read_table(files[0])
+    # made up for the test: a device clock that runs weeks ahead
+    fast = json.dumps({"trackerId": "fast", "sourceType": "GPSTracker", "eventDt": "30.06.2024-00:00:00",
+                       "coordinates": [46.8, 31.6], "speed": 1, "fuelLevel": 1, "powerLevel": 12,
+                       "gsmSignal": 4, "sattelites": 9})
+    payloads = pa.array([fast, *first["payload"].to_pylist()[1:]], first.schema.field("payload").type)
+    stamp = os.stat(files[0]).st_mtime
+    pq.write_table(first.set_column(first.schema.get_field_index("payload"), "payload", payloads), files[0])
+    os.utime(files[0], (stamp, stamp))
+    out = fresh_output(spark, "test_hourly")
+    J.run_until_done(J.start_hourly_counts(message_stream(spark, folder, max_files_per_trigger=1), out))
+    got = {(r.tracker_id, r.hour_start): r.events for r in J.hourly_event_counts(spark, f"{out}/hourly").collect()}
+    hour = F.date_trunc("hour", F.timestamp_micros(J._us("event_dt"))).alias("hour_start")
+    want = telemetry_from_messages(spark.read.parquet(folder)).groupBy("tracker_id", hour).count().collect()
+    assert any(r.tracker_id == "fast" for r in want)
+    assert got == {(r.tracker_id, r.hour_start): r["count"] for r in want}
+
+
 def test_snapshot_stream_does_not_depend_on_batch_interleaving(spark, sf01, tm01):
     """The alert topic is read in one micro-batch while telemetry arrives over
     many: lost-signal alerts are seen before older telemetry."""

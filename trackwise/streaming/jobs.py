@@ -451,21 +451,28 @@ def with_event_time(t: DataFrame, delay_s: int = 600, column: str = "event_ts")
 
 
 def start_hourly_counts(raw: DataFrame, out: str, delay_s: int = 600) -> StreamingQuery:
-    """Telemetry per tracker and event-time hour, finalised once the
-    event-time watermark passes the hour."""
-    counts = (with_event_time(kept_telemetry(raw), delay_s)
-              .groupBy("tracker_id", F.window("event_ts", "1 hour").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("events")))
-    return _file_sink(counts.select("tracker_id", F.col("hour.start").alias("hour_start"), "events"),
-                      out, "hourly")
+    """Per micro-batch, partial counts per tracker and event-time hour,
+    written per batch id; the counts are their sum. No state is dropped by
+    the watermark, so a device clock that runs ahead costs no other
+    tracker's events."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 3600) * 3600)
+    events = with_event_time(kept_telemetry(raw), delay_s).select("tracker_id", hour.alias("hour_start"))
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("tracker_id", "hour_start").agg(F.count(F.lit(1)).alias("events"))
+         .write.mode("overwrite").parquet(f"{out}/hourly/batch_id={batch_id}"))
+    return _batch_sink(events, out, "hourly_counts", fn)
+
+
+def hourly_event_counts(spark: SparkSession, partials: str) -> DataFrame:
+    return spark.read.parquet(partials).groupBy("tracker_id", "hour_start").agg(F.sum("events").alias("events"))
 
 
 def hourly_event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Telemetry counts per tracker and event-time hour with a ten-minute
-    watermark; hours still open when the data ends are not final and not
-    shown, and events later than the watermark are not counted."""
+    """Telemetry counts per tracker and event-time hour: every kept event,
+    however late, and the hours still open when the data ends."""
     out = _run_table_stream(spark, root, "hourly_counts", start_hourly_counts)
-    return spark.read.parquet(f"{out}/hourly")
+    return hourly_event_counts(spark, f"{out}/hourly")
 
 
 def start_live_alert_counts(raw: DataFrame, out: str) -> StreamingQuery:
