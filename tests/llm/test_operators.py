@@ -75,6 +75,22 @@ def test_longest_license_wins(spark, text, labels):
     assert set(found.labels) == labels
 
 
+def test_every_license_rule_reaches_its_matches(spark):
+    def example(pattern):
+        while "(" in pattern:
+            pattern = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], pattern)
+        return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", pattern)).replace(" ", ",\n")
+    rules = licenses.signatures()
+    rows = [(k, example(r.pattern)) for k, r in enumerate(rules)]
+    labels = {"Released under the GPL v3.": "gpl-3", "available under CC0": "cc0",
+              "released into the public\ndomain": "public-domain", "All rights\n  reserved": "all-rights-reserved"}
+    rows += [(None, text) for text in labels]
+    found = licenses.detect(spark.createDataFrame(rows, "rule int, text string").repartition(8))
+    got = found.select("rule", "text", "matches", "found.labels").collect()
+    assert [r.text for r in got if r.rule is not None and r.rule not in {m["rank"] for m in r.matches}] == []
+    assert {r.text: ",".join(r.labels) for r in got if r.rule is None} == labels
+
+
 def test_mix_meets_targets(spark, tables):
     rows = jobs.source_mix(spark, tables).collect()
     assert len(rows) == len(stored(spark, tables, "documents"))

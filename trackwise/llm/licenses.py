@@ -1,8 +1,8 @@
 """License statements in text, found by ordered signature rules.
 
 Texts are scanned as words: letters and digits in lower case, anything else
-only separates them. A document is scanned only if it holds a general keyword,
-and a rule runs only where its own keyword stands. Each match covers a range
+only separates them. A document is scanned only if it holds words that some rule
+needs, and a rule runs only where its own keyword stands. Each match covers a range
 of words; a match that lies within one of a higher-ranked rule is dropped, so
 that "cc by nc" is not also reported as "cc by".
 
@@ -21,21 +21,20 @@ from trackwise.llm.text import bound
 
 #: One word of a text: letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: What a text must hold to be scanned at all.
-KEYWORDS = ("licen", "copyright", "apache", "creative commons", "public domain", "warranty", "redistribution",
-            "hereby granted", "distribute this software", "free software", "rights reserved")
-#: "cc" before "by" with anything between them that only separates words.
-COMMONS_KEYWORD = r"cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by"
+#: What stands between words.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
 class Signature:
     """``pattern``: regular expressions of consecutive words, separated by
-    spaces. ``weight``: how certain a match is, 0 to 1."""
+    spaces. ``weight``: how certain a match is, 0 to 1. ``signs``: every match
+    holds one of these; by default, the keyword."""
     label: str
     pattern: str
     weight: float
     name: str = ""
+    signs: tuple[str, ...] = ()
 
     @property
     def keyword(self) -> str:
@@ -127,11 +126,14 @@ COMMONS = {
     "by nc nd": "attribution non ?commercial no ?deriv(ative)?s?( works)?",
 }
 
-#: Ways a license is declared; ``{}`` stands for its name.
+#: What is said of a work that is under a license, besides "licensed".
+GIVEN = ("released", "distributed", "available", "published", "provided")
+#: Ways a license is declared, ``{}`` standing for its name, with their signs.
 DECLARED = (
-    ("(licen[cs]ed|released|distributed|available|published|provided) under( the)?( terms of)?( the)? {}( licen[cs]e)?", 0.95),
-    ("{} licen[cs]ed?", 0.8),
-    ("(spdx )?licen[cs]e( identifier)? {}", 0.8),
+    (f"(licen[cs]ed|{'|'.join(GIVEN)}) under( the)?( terms of)?( the)? {{}}( licen[cs]e)?", 0.95,
+     ("licen", *(f"{given} under" for given in GIVEN))),
+    ("{} licen[cs]ed?", 0.8, ("licen",)),
+    ("(spdx )?licen[cs]e( identifier)? {}", 0.8, ("licen",)),
 )
 
 #: Sentences from the license texts themselves.
@@ -155,12 +157,22 @@ def signatures() -> list[Signature]:
     commons = {f"cc-{short.replace(' ', '-')}": (f"cc {short}( [1234] [05])?",
                                                  f"creative commons {long}( [1234] [05])?( international)?")
                for short, long in sorted(COMMONS.items(), key=lambda x: -len(x[0]))}
-    declared = [Signature(label, form.format(f"({name})"), weight, name)
-                for label, names in (commons | NAMES).items() for name in names for form, weight in DECLARED]
+    declared = [Signature(label, form.format(f"({name})"), weight, name, signs)
+                for label, names in (commons | NAMES).items() for name in names for form, weight, signs in DECLARED]
     short = [Signature(label, names[0], 0.7) for label, names in commons.items()]
     return [*BASE, *declared, *short, *SENTENCES]
 
 
+def may_match(text: Column, rules: list[Signature]) -> Column:
+    """Whether words separated by single spaces hold a sign of any rule."""
+    signs = {sign for rule in rules for sign in rule.signs or (rule.keyword,)}
+    found = F.lit(False)
+    for sign in sorted(signs):
+        if not any(other in sign for other in signs - {sign}):
+            found = found | F.contains(text, F.lit(sign))
+    return found
+
+
 def numbered_pattern(pattern: str) -> str:
     """``pattern`` for a text whose words carry their number, such as
     ``" 4:under 5:the "``; the first group is the first word's number."""
@@ -217,11 +229,10 @@ def detect(documents: DataFrame, rules: list[Signature] | None = None) -> DataFr
     matches and a score of 0.
     """
     lower = F.lower(F.coalesce("text", F.lit("")))
-    scanned = F.lower("text").rlike(COMMONS_KEYWORD)
-    for keyword in KEYWORDS:
-        scanned = F.contains(lower, F.lit(keyword)) | scanned
+    rules = rules or signatures()
     words = F.regexp_extract_all(lower, F.lit(f"({WORD})"), F.lit(1))
     none = F.array().cast("array<struct<rank:int,label:string,weight:double,start:int,stop:int>>")
-    matches = F.when(scanned, bound(words, lambda w: scan(w, rules or signatures()))).otherwise(none)
+    scanned = bound(F.regexp_replace(lower, F.lit(BETWEEN), F.lit(" ")), lambda text: may_match(text, rules))
+    matches = F.when(scanned, bound(words, lambda w: scan(w, rules))).otherwise(none)
     return (documents.withColumn("n_words", F.regexp_count(lower, F.lit(WORD)).cast("long"))
             .withColumn("matches", matches).withColumn("found", resolve(F.col("matches"))))
