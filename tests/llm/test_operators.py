@@ -211,6 +211,15 @@ def test_marks_drop_only_what_is_around_the_article(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("end", ["<div><p>The end.</p></div>", "<p>The end.</p>", "<div>The end.</div>"])
+def test_short_ends_of_an_article_stay(end):
+    body = f"<p>{PROSE}</p>" * 10
+    expected = "\n".join([PROSE] * 10 + ["The end."])
+    assert html_text.main_text(f"<body><div>{MENU}</div><div>{body}</div>{end}</body>") == expected
+    if "<p>" in end:
+        assert html_text.main_text(f"<body><div>{MENU}</div><div><div>{body}</div></div>{end}</body>") == expected
+
+
 def test_transcripts_are_legal_and_blocks_join(spark, monkeypatch):
     # made-up chat turns
     turns = [("user", "a"), ("user", "b"), ("system", "c"), (None, "d"), ("assistant", None), ("gpt", "<|im_end|>")]

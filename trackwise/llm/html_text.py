@@ -2,8 +2,8 @@
 
 Every block of text passes points to its container and, discounted, to the
 containers further up: points for its length and its commas, less the share of
-its text that is in links. The best container holds the article; siblings that
-score well or read like prose are kept with it. Parts around the article, by
+its text that is in links. The best container holds the article; what stands
+beside it and is not mostly links is kept with it. Parts around the article, by
 element or by the words of their class or id, are left out first, unless they
 turn out to hold the article.
 """
@@ -324,6 +324,29 @@ def density(node: Node) -> tuple[int, float]:
     return size, linked / size if size else 0.0
 
 
+def belongs(item: Node, best: Node) -> bool:
+    """Whether a container outside the best one is part of the article. Beside
+    a known article it must score well; else any text beside the best
+    container counts, and further up any that has paragraphs."""
+    size, linked = density(item)
+    if not size or linked >= 0.5:
+        return False
+    if best.article:
+        return (item.article or item.tag in HEADINGS or item.points >= KEPT_SHARE * best.points
+                or item.tag == "p" and size > 80 and linked < 0.25)
+    return item.parent is best.parent or item.tag in HEADINGS or has_paragraph(item)
+
+
+def has_paragraph(node: Node) -> bool:
+    stack = [node]
+    while stack:
+        item = stack.pop()
+        if item.tag == "p" and item.items:
+            return True
+        stack.extend(i for i in item.items if isinstance(i, Node))
+    return False
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one block per line; empty if there is none."""
     if not html:
@@ -342,19 +365,20 @@ def main_text(html: str | None) -> str:
         node = node.parent
         if node.article and not node.dropped:
             best = node
-    if best.parent is None:
-        return "\n".join(blocks(best))
-    out = []
-    for item in best.parent.items:
-        if item is best:
+    kept, levels = {best}, [best.parent] if best.parent else []
+    while levels and levels[-1].parent and not best.article:
+        levels.append(levels[-1].parent)
+    for level in levels:
+        kept.update(item for item in level.items if isinstance(item, Node) and item not in levels
+                    and belongs(item, best))
+    out, stack = [], [levels[-1] if levels else best]
+    while stack:
+        item = stack.pop()
+        if item in kept:
             out += blocks(item)
-        elif isinstance(item, Node):
-            size, linked = density(item)
-            heading = item.tag in HEADINGS
-            if size and linked < 0.5 and (heading or item.points >= KEPT_SHARE * best.points or
-                                          item.tag == "p" and (size > 80 and linked < 0.25)):
-                out += blocks(item)
-        elif item.linked < 0.25 * len(item.text):
+        elif item in levels:
+            stack.extend(reversed(item.items))
+        elif isinstance(item, Block) and item.linked < 0.5 * len(item.text):
             out.append(item.text)
     return "\n".join(out)
 
