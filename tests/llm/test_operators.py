@@ -53,6 +53,14 @@ def test_rule_order_never_changes_what_is_kept(spark):
     assert kept[0] == kept[1]
 
 
+def test_long_words_count_only_in_scripts_with_spaces(spark):
+    def lines(first):
+        return "\n".join("".join(chr(first + (7 * i + j) % 40) for j in range(40)) for i in range(25))
+    docs = spark.createDataFrame([("han", lines(0x4E00)), ("thai", lines(0x0E01)), ("greek", lines(0x03B1))], "id string, text string")
+    got = {r.id: r.rejected_by for r in quality_rules.judge(docs).collect()}
+    assert got == {"han": None, "thai": None, "greek": "word_length"}
+
+
 def test_license_phrases(spark, tables):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 

@@ -21,6 +21,8 @@ from trackwise.llm.text import bound, words
 SAMPLE_ROWS = 2000
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+#: Characters of scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,12 @@ def default_rules() -> list[Rule]:
     text = F.coalesce("text", F.lit(""))
     capitals = F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", ""))
     letters = F.length(F.regexp_replace(text, r"\P{L}", ""))
+    unspaced = F.length(text) - F.length(F.regexp_replace(text, f"[{UNSPACED}]", ""))
     return [
         Rule("symbols", 10 * F.col("n_symbols") > 3 * F.col("n_words")),
         Rule("duplicate_lines", (F.col("n_dup_lines") >= 3)
              & (2 * F.col("n_dup_lines") > F.size(F.split(text, "\n", -1)))),
-        Rule("word_length", F.col("word_chars") > 30 * F.col("n_words")),
+        Rule("word_length", (F.col("word_chars") > 30 * F.col("n_words")) & (2 * unspaced <= letters)),
         Rule("shouting", 2 * capitals > letters),
         Rule("exclamations", 4 * (F.length(text) - F.length(F.translate(text, "!", ""))) > F.col("n_words")),
         Rule("undecodable", 100 * (F.length(text) - F.length(F.translate(text, "�", ""))) > F.length(text)),
