@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trackwise.llm import (
-    bpe, chat, html_text, licenses, mixing, near_duplicates, quality_model, quality_rules, token_counts, top_k,
+    bpe, chat, hard_negatives, html_text, licenses, mixing, near_duplicates, quality_model, quality_rules,
+    repeated_passages, resampling, token_counts, top_k,
 )
 from trackwise.llm.text import BLANKS, written
 from trackwise.sources.tables import read_table
@@ -174,3 +175,41 @@ def chat_transcripts(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored conversation as a legal transcript; see
     :func:`chat.transcripts`."""
     return chat.transcripts(read_table(spark, tables, "conversations"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A seeded draw of 5 % of the documents of 20 words or more, the likelier
+    the more their word runs resemble those of the benchmark texts.
+
+    Columns: ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank``
+    (null for documents that were not drawn).
+    """
+    return resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once all passages are removed that stand
+    in more than one place, in windows of 35 words.
+
+    Columns: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, a
+    digest of the words left.
+    """
+    found = repeated_passages.find_repeats(read_table(spark, tables, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", word_count(F.col("text")).alias("n_words"), removed.alias("n_removed"),
+                        F.sha2(repeated_passages.without("text", "repeats"), 256).alias("kept_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every vector
+    whose id is divisible by 50, on components rounded down to 1/256. The
+    labels of every seventh vector are shifted, as mislabelled rows would be.
+
+    Columns: ``anchor_id``, ``positive_id``, ``rank`` (from 1),
+    ``negative_id``, ``positive_score`` and ``negative_score``.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), top_k.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 50 == 0)
