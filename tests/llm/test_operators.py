@@ -166,22 +166,53 @@ def test_held_out_quality(spark):
     assert quality_model.fit(np.empty((0, 15)), np.empty(0)).score(np.zeros((2, 15))).tolist() == [0.5, 0.5]
 
 
-def test_edited_counts_equal_full_encoding():
+def random_edits(r, text):
+    edits, at, out = [], 0, ""
+    for _ in range(r.randint(0, 5)):
+        start = min(len(text), at + r.choice([0, 5, 9, 2000]))
+        stop = min(len(text), start + r.choice([0, 3, 9, 2500]))
+        edits.append((start, stop, r.choice(["", " ", "x", "a b", "long text " * 300])))
+        out += text[at:start] + edits[-1][2]
+        at = stop
+    return edits, out + text[at:]
+
+
+def test_edited_trees_equal_full_encoding():
     with open(jobs.word_tokenizer(), encoding="utf-8") as f:
-        encoder = bpe.WordEncoder(f.read())
+        count = token_counts.counter(bpe.WordEncoder(f.read()))
     r = random.Random(1)
-    for _ in range(500):  # made-up texts and edits
+    for _ in range(300):  # made-up texts and edits, several rounds on one tree
         text = "".join(r.choice("ab  \ncé.") for _ in range(r.choice([0, 3, 50, 4000])))
-        edits, at, out = [], 0, ""
-        for _ in range(r.randint(0, 5)):
-            start = min(len(text), at + r.randint(0, 9))
-            stop = min(len(text), start + r.randint(0, 9))
-            edits.append((start, stop, r.choice(["", " ", "x", "a b"])))
-            out += text[at:start] + edits[-1][2]
-            at = stop
-        tree = token_counts.CountTree(text, encoder)
-        tree.apply(edits)
-        assert tree.total == len(encoder.encode([out + text[at:]])[0]) // 4
+        tree = token_counts.CountTree.of(text, count)
+        for _ in range(3):
+            edits, expected = random_edits(r, text)
+            text, _ = tree.apply(text, edits, count)
+            assert text == expected
+            assert tree.total == count([text])[0]
+            width = len(tree.sums) // 2
+            leaves = count([text[a:b] for a, b in zip([0, *tree.ends], tree.ends)])
+            assert tree.sums[width:width + len(leaves)] == leaves and tree.ends[-1] == len(text)
+            assert all(tree.sums[k] == tree.sums[2 * k] + tree.sums[2 * k + 1] for k in range(1, width))
+
+
+def test_stored_trees_take_edits(spark):
+    tokenizer = bpe.load_tokenizer(spark, jobs.word_tokenizer())
+    far = "word " * 5000
+    rows = [(1, "one two three", [(4, 7, "2")]), (2, None, None), (3, far, [(0, 4, "first")]), (4, "", [(0, 0, "new text")])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:int,stop:int,text:string>>")
+    stored = documents.withColumn("tree", token_counts.count_tree("text", tokenizer))
+    got = {r.doc_id: r.e for r in stored.select("doc_id", token_counts.edited("text", "tree", "edits", tokenizer).alias("e")).collect()}
+    assert [got[k].text[:12] for k in (1, 2, 3, 4)] == ["one 2 three", "", "first word w", "new text"]
+    assert got[3].encoded_again == 5 and got[3].tree.sums[1] == 5000 and got[4].tree.ends == [8]
+
+
+def test_counts_without_repeated_lines(spark, tables):
+    with open(jobs.word_tokenizer(), encoding="utf-8") as f:
+        count = token_counts.counter(bpe.WordEncoder(f.read()))
+    texts = {d.doc_id: d.text or "" for d in stored(spark, tables, "documents")}
+    left = {i: "\n".join(dict.fromkeys(text.split("\n"))) for i, text in texts.items()}
+    got = {r.doc_id: (r.n_tokens, r.n_tokens_left) for r in jobs.token_counts_without_repeats(spark, tables).collect()}
+    assert got == dict(zip(texts, zip(count(list(texts.values())), count(list(left.values())))))
 
 
 @pytest.mark.parametrize("html, text", [

@@ -13,13 +13,15 @@ read by the driver and broadcast, so executors need no copy of it.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import itertools
 import json
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -29,10 +31,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-#: Encoded words a Python worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+#: Size of the encoded words that a Python worker remembers before it forgets
+#: those that it has not met again; it holds up to twice as much.
+CACHE_BYTES = 96 << 20
+#: What Python needs for a remembered word besides its text and tokens.
+ENTRY_BYTES = 200
 #: Characters of text that are split into words at once.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 #: Words shorter than two to this power are merged together, step by step.
 LOCKSTEP_BITS = 6
 NEVER = np.iinfo(np.int64).max
@@ -130,12 +135,14 @@ class WordEncoder:
         cut = len(self.suffix)
         self.ends = {t[:-cut]: i for t, i in vocab.items() if t.endswith(self.suffix) and i not in unreachable}
         self.starts = {t: i for t, i in vocab.items() if not t.endswith(self.suffix) and i not in unreachable}
-        self.reach: dict[str, int] = {}  # longest token by its first two characters
+        self.reach: dict[str, int] = {}  # longest token by its first three characters
         for t in self.starts:
-            self.reach[t[:2]] = max(len(t), self.reach.get(t[:2], 1))
+            self.reach[t[:3]] = max(len(t), self.reach.get(t[:3], 2))
         self.special = special
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def propose(self, word: str) -> list[int]:
         """Greedy longest match; empty if a character is in no token."""
@@ -144,7 +151,7 @@ class WordEncoder:
             if (end := self.ends.get(word[i:])) is not None:
                 ids.append(end)
                 break
-            for j in range(min(n - 1, i + self.reach.get(word[i:i + 2], 1)), i, -1):
+            for j in range(min(n - 1, i + self.reach.get(word[i:i + 3], 2)), i, -1):
                 if (t := self.starts.get(word[i:j])) is not None:
                     ids.append(t)
                     i = j
@@ -234,32 +241,36 @@ class WordEncoder:
             special = {p: self.special_pattern.split(p) for p in pieces if self.special_pattern.search(p)}
         runs = [p for p in pieces if p not in special] + [r for split in special.values() for r in split[::2] if r]
         normal = self.normalize(" ".join(runs))
-        ends = itertools.accumulate(len(x) + 1 for x in normal.split(" "))
-        words: dict[str, int] = {}
-        of_run: list[list[int]] = []
-        end = 0
-        for word, (start, _) in self.pre_tokenize(normal):
-            while start >= end:
-                end = next(ends)
-                of_run.append([])
-            of_run[-1].append(words.setdefault(word, len(words)))
-        ids = [array("i", x).tobytes() for x in self.encode_words(list(words))]
-        encoded = {r: b"".join([ids[w] for w in own]) for r, own in zip(runs, of_run, strict=True)}
+        found = self.pre_tokenize(normal)
+        ends = np.cumsum([len(x) + 1 for x in normal.split(" ")])
+        of_run = np.searchsorted(ends, np.fromiter((start for _, (start, _) in found), np.int64, len(found)), "right")
+        words = list(dict.fromkeys(word for word, _ in found))
+        ids = {w: array("i", x).tobytes() for w, x in zip(words, self.encode_words(words), strict=True)}
+        tokens = (ids[word] for word, _ in found)
+        encoded = {r: b"".join(itertools.islice(tokens, n)) for r, n in zip(
+            runs, np.bincount(of_run, minlength=len(runs)).tolist(), strict=True)}
         for piece, split in special.items():
             encoded[piece] = b"".join(
                 np.int32(self.special[r]).tobytes() if k % 2 else encoded.get(r, b"") for k, r in enumerate(split))
+        self.remember(encoded)
+
+    def remember(self, encoded: dict[str, bytes]) -> None:
         self.known.update(encoded)
+        self.held += sum(map(len, encoded)) + sum(map(len, encoded.values())) + ENTRY_BYTES * len(encoded)
 
     def prepare(self, split: list[list[str]]) -> None:
         """Learn all new pieces of several split texts at once, which costs
         far less than text by text."""
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+        if self.held > CACHE_BYTES:
+            self.older, self.known, self.held = self.known, {}, 0
         new = set().union(*split).difference(self.known)
+        met = {piece: self.older[piece] for piece in new if piece in self.older}
+        self.remember(met)
+        new.difference_update(met)
         if new:
             self.learn(list(new))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
         out: list[bytes] = []
         for block in blocks(texts):
@@ -269,7 +280,20 @@ class WordEncoder:
         return out
 
 
-def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """Pauses the search for reference cycles, of which the many short-lived
+    lists of an encoder have none."""
+    active = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if active:
+            gc.enable()
+
+
+def blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     """Texts in runs of about :data:`BLOCK_CHARS` characters."""
     block, chars = [], 0
     for text in texts:
@@ -311,7 +335,8 @@ def encode(text: Column | str, tokenizer: Broadcast) -> Column:
     gives an empty array."""
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoded = encoder(tokenizer.value).encode(texts.to_pylist())
+        with uncollected():
+            encoded = encoder(tokenizer.value).encode(text.as_py() for text in texts)
         offsets = np.zeros(len(encoded) + 1, np.int64)
         np.cumsum([len(x) // 4 for x in encoded], out=offsets[1:])
         ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))

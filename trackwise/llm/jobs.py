@@ -165,9 +165,9 @@ def token_counts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     ``encoded_again``: characters that had to be encoded for the edits.
     """
     tokenizer = bpe.load_tokenizer(spark, word_tokenizer())
-    documents = read_table(spark, tables, "documents").select(
-        "doc_id", "text", token_counts.repeated_line_edits("text").alias("edits"))
-    return documents.select("doc_id", token_counts.recount("text", "edits", tokenizer).alias("c")).select(
+    documents = read_table(spark, tables, "documents")
+    counts = token_counts.recount("text", token_counts.repeated_lines, tokenizer)
+    return documents.select("doc_id", counts.alias("c")).select(
         "doc_id", F.col("c.before").alias("n_tokens"), F.col("c.after").alias("n_tokens_left"), "c.encoded_again")
 
 

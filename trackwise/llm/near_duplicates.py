@@ -38,21 +38,9 @@ MANTISSA_BITS = 10
 COLLISIONS = 2.0 ** -MANTISSA_BITS / 3
 #: Five standard errors of a sketch's estimate.
 MARGIN = 0.13
-CACHE_WORDS = 500_000
 SKETCH = "struct<n_shingles:bigint,set_key:binary,registers:array<smallint>>"
 
 
-class WordHashes(dict):
-    """Hashes of words, remembered by the worker."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-WORD_HASHES = WordHashes()
-
-
 @lru_cache(maxsize=1)
 def lenders() -> np.ndarray:
     """For every register, its own random order of the others: an empty
@@ -70,9 +58,7 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
     text, one for all its words."""
     if not words:
         return np.empty(0, np.uint64)
-    if len(WORD_HASHES) > CACHE_WORDS:
-        WORD_HASHES.clear()
-    hashes = np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):  # an order-dependent mix of the words' hashes
@@ -115,11 +101,10 @@ def sketch(text: Column | str, width: int) -> Column:
     return sketches(text)
 
 
-@lru_cache(maxsize=256)
-def shingle_set(text: str, width: int) -> frozenset:
-    words = split_words(text)
-    width = min(width, len(words))
-    return frozenset(zip(*(words[k:] for k in range(width)), strict=False))
+@lru_cache(maxsize=64)
+def shingle_set(text: str, width: int) -> np.ndarray:
+    """The whole set of a text, kept for the pairs that follow."""
+    return shingle_hashes(split_words(text), width)
 
 
 def linked(width: int, percent: int) -> Column:
@@ -132,7 +117,7 @@ def linked(width: int, percent: int) -> Column:
         out = np.zeros(len(agree), bool)
         for k in np.flatnonzero(estimate >= percent / 100 - MARGIN).tolist():
             a, b = shingle_set(text_a[k].as_py(), width), shingle_set(text_b[k].as_py(), width)
-            shared = len(a & b)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
             out[k] = 100 * shared >= percent * (len(a) + len(b) - shared)
         return pa.array(out)
     return similar("text_a", "text_b", "registers_a", "registers_b")
