@@ -65,14 +65,25 @@ def hashed(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def extremes(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``width`` values, from
+    running extremes to both ends of blocks of that size."""
+    blocks = np.concatenate([values, np.repeat(values[-1:], -len(values) % width)]).reshape(-1, width)
+    onward = pick.accumulate(blocks, axis=1).ravel()
+    back = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(values) - width + 1
+    return pick(back[:count], onward[width - 1:width - 1 + count])
+
+
 def seeds(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's seeds in their order, and which of them each window
-    names. The text has at least ``width`` words."""
+    """Hashes of a text's seeds, one for each place, and the one that every
+    window names. The text has at least ``width`` words."""
     short = min(SEED_WORDS, width)
     runs = run_hashes(words, 0, short, len(words) - short + 1)
-    choices = np.lib.stride_tricks.sliding_window_view(runs, width - short + 1)
-    at, of_window = np.unique(choices.argmin(axis=1) + np.arange(len(choices)), return_inverse=True)
-    return runs[at], of_window
+    choices = width - short + 1
+    named = extremes(runs, choices, np.minimum)
+    around = np.concatenate([np.zeros(choices - 1, np.uint64), named, np.zeros(choices - 1, np.uint64)])
+    return runs[runs == extremes(around, choices, np.maximum)], named
 
 
 def labels(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,17 +116,14 @@ def seed_hashes(text: Column, width: int) -> Column:
 
 def suffixes(texts: DataFrame, width: int) -> DataFrame:
     """``text_no, at, head, tail``: one suffix for every distinct window that
-    names one of the seeds in ``common``, a list of their places."""
+    names one of the text's seeds in ``common``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for no, text, common in zip(*batch.columns, strict=True):
                 words = hashed(split_words(text.as_py()))
-                named, of_window = seeds(words, width)
                 head, tail = labels(words, width)
-                is_common = np.zeros(len(named), bool)
-                is_common[common.values.to_numpy()] = True
-                first, _ = first_places(head, tail)
-                at = first[is_common[of_window[first]]]
+                at, _ = first_places(head, tail)
+                at = at[np.isin(seeds(words, width)[1][at], common.values.to_numpy().view(np.uint64))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(at), no.as_py())), pa.array(at.astype(np.int32)),
                      pa.array(head[at].view(np.int64)), pa.array(tail[at].view(np.int64))],
@@ -199,9 +207,9 @@ def find_repeats(documents: DataFrame, width: int = 35) -> DataFrame:
     classes = written(scanned.groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_words").alias("n_words"),
         F.any_value("seeds").alias("seeds")).withColumn("text_no", F.monotonically_increasing_id()), "texts")
-    seed = classes.select("text_no", F.posexplode("seeds").alias("at", "seed"))
-    common = seed.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    open_seeds = seed.join(common, "seed").groupBy("text_no").agg(F.collect_list("at").alias("common"))
+    seed = classes.select("text_no", F.explode("seeds").alias("seed"))
+    common = written(seed.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "common_seeds")
+    open_seeds = seed.join(common, "seed").groupBy("text_no").agg(F.collect_set("seed").alias("common"))
     wanted = written(classes.join(open_seeds, "text_no").select(
         "text_no", "n_words", "common", F.col("doc_id").alias("of"), F.col("text_key").alias("of_key")), "open_texts")
     texts = written(
