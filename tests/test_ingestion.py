@@ -62,7 +62,8 @@ EVENT_PAYLOADS = [
     ('{"trackerId":"says \\"trackerId\\":5"}', None), ('{"coordinates":[1,2.5]}', None),
     ("{'trackerId':'x'}", "malformed"), ('{"trackerId":"x"} trailing', "malformed"),
     ('{"trackerId":"x"}{"trackerId":"y"}', "malformed"), ('{"trackerId":"x"},{"trackerId":"y"}', "malformed"),
-    ('{"trackerId":"x"}]}', "malformed"), ('{"coordinates":[NaN,1]}', "malformed"),
+    ('{"trackerId":"x"}]}', "malformed"), ('{"trackerId":"x"}],"x":[1', "malformed"),
+    ('{"trackerId":"x"} ],"closed":true,"x":[{}', "malformed"), ('{"note":[{"a":1}]}', None), ('{"sourceType":"}]"}', None), ('{"coordinates":[NaN,1]}', "malformed"),
     ('{"coordinates":["NaN",1]}', "malformed"), ('{"trackerId":5}', "malformed"),
     ('{"sourceType":{"a":1}}', "malformed"), ('{"trackerId":true}', "malformed"), ('{"eventDt":5}', "malformed"),
     ('{"speed":"5"}', "malformed"), ('{"speed":5.5}', "malformed"), ("[]", "malformed"), ("null", "malformed"),
@@ -72,7 +73,8 @@ ALERT_PAYLOADS = [
     ('{"triggerType":"POWER_LOST","sourceType":5}', None), ('{"triggerEvents":null}', None),
     ('{"triggerEvents":[{"trackerId":"x","triggerInfo":5},{}]}', None),
     ('{"triggerEvents":[{"trackerId":5}]}', "malformed"), ('{"triggerEvents":[{},{"sourceType":[1]}]}', "malformed"),
-    ('{"triggerEvents":[{"speed":"5"}]}', "malformed"), ('{"triggerInfo":5}', "malformed"),
+    ('{"triggerEvents":[{"speed":"5"}]}', "malformed"), ('{"triggerEvents":[{}]}', None),
+    ('{"trackerId":"x","triggerEvents":[{}]}],"x":[1', "malformed"), ('{"triggerInfo":5}', "malformed"),
     ('{"triggerType":"power_lost"}', "malformed"), ('{"triggerId":1} x', "malformed"),
 ]
 

@@ -20,6 +20,7 @@ from trackwise.sources.messages import ARRIVAL_ORDER, arrival_position, telemetr
 from trackwise.sources.tables import read_table
 from trackwise.streaming import batches as B
 from trackwise.streaming import jobs as J
+from trackwise.streaming import monitor
 from trackwise.streaming.sources import message_stream
 from tests import wire_model as WM
 
@@ -135,7 +136,7 @@ def test_silence_monitor_across_micro_batches(spark, sf01, tm01):
 
 
 def test_detect_alerts_from_messages(spark, sf01, tm01):
-    got = J.detect_alerts_from_messages(spark, sf01)
+    got = monitor.detect_alerts_from_messages(spark, sf01)
     want = D.detect_all(tm01, **ORDER)
     cols = ["tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt"]
     assert _keys(got, cols) == _keys(want, cols)

@@ -172,22 +172,24 @@ def power_lost_instant(t: DataFrame) -> DataFrame:
 
 # --- lost signal ----------------------------------------------------------
 
-def stale_panes(t: DataFrame, p: SignalLostParams = SignalLostParams()) -> DataFrame:
+def is_stale(p: SignalLostParams) -> Column:
+    """Whether an arrival pane raises a lost-signal alert."""
+    cutoff = F.timestamp_add("SECOND", F.lit(-p.timeout_s), F.col("pane_end"))
+    return _true((F.col("max_event_dt") < cutoff) & (F.col("last.speed") > p.speed) & (F.col("last.power") > p.power))
+
+
+def stale_panes(t: DataFrame, p: SignalLostParams = SignalLostParams(), order: Sequence[str] = ("seq",)) -> DataFrame:
     """Arrival panes whose events are all older than ``timeout_s`` at the
     pane's end and whose last arrival is moving and powered."""
-    panes = arrival_panes(t, p.period_s)
-    cutoff = F.timestamp_add("SECOND", F.lit(-p.timeout_s), F.col("pane_end"))
-    cond = _true((F.col("max_event_dt") < cutoff) & (F.col("last.speed") > p.speed)
-                 & (F.col("last.power") > p.power))
-    return panes.filter(cond)
+    return arrival_panes(t, p.period_s, order).filter(is_stale(p))
 
 
 def signal_lost_stale(t: DataFrame, p: SignalLostParams = SignalLostParams(),
-                      keep_window: bool = False) -> DataFrame:
+                      keep_window: bool = False, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Lost-signal alerts as the tracker pipeline raises them: a tracker
     that delivers only stale data in a whole pane. A tracker that simply goes
     quiet never fires here; see :func:`signal_lost_silence`."""
-    fired = stale_panes(t, p)
+    fired = stale_panes(t, p, order)
     info = F.format_string("Last EventDt: %s, processingDt: %s",
                            iso_local(F.col("last.event_dt")), iso_local(F.col("pane_end")))
     cols = [
@@ -222,6 +224,17 @@ def signal_lost_silence(t: DataFrame, as_of: datetime | Column,
 
 # --- all wired rules ------------------------------------------------------
 
+def window_alerts(windows: DataFrame, gap: DataGapParams = DataGapParams(), fuel: FuelJumpParams = FuelJumpParams(),
+                  power: PowerLostParams = PowerLostParams(), keep_window: bool = False) -> DataFrame:
+    """Alerts of the three count-window rules on shared windows (``window``)
+    that are long enough for each of them."""
+    w = F.col("window")
+    names = list(ALERT_COLUMNS) + (["window"] if keep_window else [])
+    structs = [F.when(cond, F.struct(*[cols[k].alias(k) for k in names])) for cond, cols, _ in
+               (data_gap_rule(w, gap), fuel_jump_rule(w, fuel), power_lost_rule(w, power))]
+    return windows.select(F.explode(F.filter(F.array(*structs), lambda a: a.isNotNull())).alias("a")).select("a.*")
+
+
 def detect_all(t: DataFrame, gap: DataGapParams = DataGapParams(),
                fuel: FuelJumpParams = FuelJumpParams(), power: PowerLostParams = PowerLostParams(),
                signal: SignalLostParams = SignalLostParams(), *, order=("seq",), position="seq",
@@ -230,14 +243,7 @@ def detect_all(t: DataFrame, gap: DataGapParams = DataGapParams(),
     stale lost-signal alerts. The three count-window rules share one window
     of ``max(2, fuel.n, power.n)`` events; no alert suppresses another."""
     n = max(2, fuel.n, power.n)
-    tw = trailing_windows(t, n, "window", order, position, split)
-    w = F.col("window")
-    names = list(ALERT_COLUMNS) + (["window"] if keep_window else [])
-    structs = []
-    for cond, cols, _ in (data_gap_rule(w, gap), fuel_jump_rule(w, fuel), power_lost_rule(w, power)):
-        structs.append(F.when(cond, F.struct(*[cols[k].alias(k) for k in names])))
-    fired = (tw.select(F.explode(F.filter(F.array(*structs), lambda a: a.isNotNull())).alias("a"))
-             .select("a.*"))
+    fired = window_alerts(trailing_windows(t, n, "window", order, position, split), gap, fuel, power, keep_window)
     panes = signal_lost_stale(t, signal)
     if keep_window:
         pane_window = panes_with_events(t, panes)

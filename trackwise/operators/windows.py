@@ -45,11 +45,11 @@ def pane_start(ts, period_s: int = 60) -> Column:
     return F.timestamp_add("MICROSECOND", start, epoch)
 
 
-def arrival_panes(t: DataFrame, period_s: int = 60) -> DataFrame:
+def arrival_panes(t: DataFrame, period_s: int = 60, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Groups each tracker's events into arrival-time panes ``[t, t+period)``.
 
     One row per tracker and non-empty pane: ``event_ids`` ascending,
-    ``n_events``, ``max_event_dt`` and the last arrival (greatest ``seq``) as
+    ``n_events``, ``max_event_dt`` and the last arrival by ``order`` as
     ``last``. The aggregation combines map-side, so a busy tracker does not
     land in one task; only its own panes do.
     """
@@ -60,14 +60,14 @@ def arrival_panes(t: DataFrame, period_s: int = 60) -> DataFrame:
             .agg(F.sort_array(F.collect_list("seq")).alias("event_ids"),
                  F.count(F.lit(1)).cast("int").alias("n_events"),
                  F.max("event_dt").alias("max_event_dt"),
-                 F.max_by(last, F.col("seq")).alias("last"))
+                 F.max_by(last, F.struct(*order)).alias("last"))
             .withColumn("pane_end", F.timestamp_add("SECOND", F.lit(period_s), F.col("pane_start"))))
 
 
 def legs(t: DataFrame, order: Sequence[str] = ("seq",), position: str | Column = "seq",
          split: SkewSplit | None = DEFAULT_SPLIT) -> DataFrame:
     """One row per consecutive pair ``(e1, e2)`` of a tracker's events:
-    signed whole seconds between event times, both speeds, and the
+    signed whole seconds between event times, both speeds and positions, and the
     great-circle distance in kilometres, nautical miles and miles."""
     fields = ("seq", "event_dt", "arrival_dt", "latitude", "longitude", "speed")
     w = trailing_windows(t, 2, "_pair", order, position, split, fields)
@@ -80,6 +80,8 @@ def legs(t: DataFrame, order: Sequence[str] = ("seq",), position: str | Column =
                     e2["arrival_dt"].alias("to_arrival_dt"),
                     seconds_between(e1["event_dt"], e2["event_dt"]).alias("seconds"),
                     e1["speed"].alias("speed1"), e2["speed"].alias("speed2"),
+                    e1["latitude"].alias("latitude1"), e1["longitude"].alias("longitude1"),
+                    e2["latitude"].alias("latitude2"), e2["longitude"].alias("longitude2"),
                     distance(*args, unit="K").alias("distance_km"),
                     distance(*args, unit="N").alias("distance_nm"),
                     distance(*args, unit="M").alias("distance_mi")))

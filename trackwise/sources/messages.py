@@ -83,8 +83,12 @@ def telemetry_from_messages(raw: DataFrame, p: AdmissionParams = AdmissionParams
     """The kept telemetry messages as Telemetry: ``seq = message_id``,
     ``arrival_dt`` the UTC wall time of ``arrival_ts``, ``event_date`` the
     day of ``event_dt``; the arrival-order columns are kept."""
-    d = telemetry_messages_decoded(raw, p).filter(F.col("admitted"))
-    return d.select(
+    return kept_telemetry_rows(telemetry_messages_decoded(raw, p))
+
+
+def kept_telemetry_rows(decoded: DataFrame) -> DataFrame:
+    """The admitted rows of :func:`telemetry_messages_decoded` as Telemetry."""
+    return decoded.filter(F.col("admitted")).select(
         "message_id", F.col("message_id").alias("seq"), "tracker_id", "source_type", "event_dt",
         utc_wall_time("arrival_ts").alias("arrival_dt"), "latitude", "longitude", "speed", "fuel",
         "power", "gsm_signal", "gps_satellites", *ARRIVAL_ORDER,

@@ -8,8 +8,10 @@ does not fit, another date layout or a non-object payload marks the row as
 malformed. Unknown fields are ignored; missing ones are null.
 
 ``from_json`` reads the first value of a text and ignores what follows it. The
-payload is therefore parsed as the only element of a surrounding document, so
-that text after the object, or a second object, is noticed.
+payload is therefore parsed as the only element of an array in a surrounding
+document, so that text after the object, or a second object, is noticed. A
+payload that could close that array early is also parsed as the field of an
+object: only a single value fits into both.
 """
 
 from __future__ import annotations
@@ -83,9 +85,11 @@ def _parse(raw: DataFrame, payload: str, schema: T.StructType, bad: Callable[[Co
         T.StructField("messages", T.ArrayType(schema)), T.StructField("closed", T.BooleanType()),
         T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(F.concat(F.lit('{"messages":['), text, F.lit('],"closed":true}')), document, _OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"closed":true}')), T.StructType(document[1:]), _OPTIONS)
+    single = F.when(text.rlike(r"\}\s*\]"), field[_CORRUPT].isNull() & field["closed"]).otherwise(True)
     wire = F.get(F.col("_p.messages"), 0)
     decodes = (F.col(f"_p.{_CORRUPT}").isNull() & F.col("_p.closed") & (F.size("_p.messages") == 1)
-               & wire.isNotNull() & ~bad(text, wire))
+               & wire.isNotNull() & single & ~bad(text, wire))
     reason = (F.when(text.isNull(), F.lit("null"))
               .when(F.trim(text, F.lit(" \t\n\r\f\u000b")) == "", F.lit("empty"))
               .when(~F.coalesce(decodes, F.lit(False)), F.lit("malformed")))

@@ -46,6 +46,91 @@ def _put(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+class MergedTable:
+    """A table that grows by changes which can be merged in any grouping, such
+    as sums, maxima or the last few rows of a key.
+
+    Each micro-batch writes only its own changes. Every ``every`` batches they
+    are merged into one version, so reading meets a bounded number of folders.
+    Folders that a merged version replaces are deleted once the next one is
+    complete, if this object wrote them; a retried batch finds all it needs.
+    """
+
+    def __init__(self, folder: str, merge: Callable[[DataFrame], DataFrame], every: int = 20):
+        self.folder, self.merge, self.every = folder, merge, every
+        self.made: dict[str, int] = {}
+
+    def _versions(self, spark: SparkSession, kind: str, below: int) -> dict[int, str]:
+        names = [d for d in fs.list_dirs(spark, f"{self.folder}/{kind}") if d.startswith("batch_id=")]
+        paths = {int(d.split("=", 1)[1]): f"{self.folder}/{kind}/{d}" for d in names}
+        return {k: p for k, p in sorted(paths.items()) if k < below and fs.is_complete(spark, p)}
+
+    def parts(self, spark: SparkSession, below: int = 1 << 62) -> DataFrame | None:
+        """The rows of all batches before ``below``, not yet merged; None if
+        there are none."""
+        merged = list(self._versions(spark, "merged", below).items())[-1:]
+        after = merged[0][0] if merged else -1
+        paths = [p for _, p in merged] + [p for k, p in self._versions(spark, "changes", below).items() if k > after]
+        return spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths) if paths else None
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = f"{self.folder}/{kind}/batch_id={batch_id}"
+        _put(rows, path)
+        self.made[path] = batch_id
+
+    def put(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Writes a batch's changes. ``keep`` tells which merged rows are still
+        needed when it is time to merge."""
+        self._write(rows, "changes", batch_id)
+        if (batch_id + 1) % self.every:
+            return
+        spark = rows.sparkSession
+        merged = self.merge(self.parts(spark, batch_id + 1))
+        before = list(self._versions(spark, "merged", batch_id))[-1:]
+        self._write(merged if keep is None else merged.where(keep), "merged", batch_id)
+        for path, made in list(self.made.items()):
+            if before and (made < before[0] or made == before[0] and "/changes/" in path):
+                fs.delete(spark, path)
+                del self.made[path]
+
+
+def with_ticks(rows: DataFrame, live: bool = True) -> DataFrame:
+    """Adds ``tick``, null in every row, and if ``live`` a row per second that
+    has nothing else: the wall-clock time, by which timers run on while no
+    messages come."""
+    rows = rows.withColumn("tick", F.lit(None).cast("timestamp"))
+    if not live:
+        return rows
+    ticks = rows.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return rows.unionByName(ticks.select(F.col("timestamp").alias("tick")), allowMissingColumns=True)
+
+
+def advance_clock(spark: SparkSession, folder: str, batch_id: int, latest: int | None,
+                  tick: int | None) -> tuple[int | None, int | None]:
+    """The arrival clock before and after a batch, in microseconds.
+
+    It stands at the latest arrival seen. In a batch without messages it runs
+    on by the wall-clock time since the last tick, so it never passes the
+    arrivals of a backlog that is still being read.
+    """
+    path = last_version(spark, folder, batch_id)
+    before, wall = spark.read.parquet(path).first() if path else (None, None)
+    now = before
+    if latest is not None:
+        now = max(latest, before if before is not None else latest)
+    elif before is not None and tick is not None and wall is not None:
+        now = before + max(tick - wall, 0)
+    _put(spark.createDataFrame([(now, tick if tick is not None else wall)], "clock bigint, wall bigint"),
+         f"{folder}/batch_id={batch_id}")
+    return before, now
+
+
+def latest_times(batch: DataFrame) -> tuple[int | None, int | None]:
+    """Latest arrival and latest tick of a batch, in microseconds."""
+    tick = F.unix_micros("tick") if "tick" in batch.columns else F.lit(None).cast("bigint")
+    return tuple(batch.agg(F.max(_us("arrival_dt")), F.max(tick)).first())
+
+
 # --- trailing windows --------------------------------------------------------
 
 STATE_COLUMNS = ("message_id", "seq", "tracker_id", "source_type", "event_dt", "arrival_dt",
@@ -56,25 +141,25 @@ STATE_COLUMNS = ("message_id", "seq", "tracker_id", "source_type", "event_dt", "
 def windowed(out: str, n: int, emit: Callable[[DataFrame, int], None]):
     """Windows of ``n`` events over the kept last ``n - 1`` events per
     tracker and the batch, handed to ``emit(windows_of_new_events, batch_id)``.
-    Only trackers present in the batch are windowed; the others' state is
-    carried over."""
-    state_dir = f"{out}/_state"
+    Each batch adds the last events of its own trackers to the state."""
+    newest = Window.partitionBy("tracker_id").orderBy(*[F.desc(c) for c in ARRIVAL_ORDER])
+
+    def last_events(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= max(n - 1, 1))
+                .select(*STATE_COLUMNS))
+
+    state = MergedTable(f"{out}/_state", last_events)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cur = batch.select(*STATE_COLUMNS).withColumn("_new", F.lit(True)).persist()
-        prev = _read_state(spark, state_dir, batch_id, cur.limit(0).drop("_new")).select(*STATE_COLUMNS)
-        touched = cur.select("tracker_id").distinct()
-        both = (prev.join(touched, "tracker_id", "left_semi").withColumn("_new", F.lit(False))
-                .unionByName(cur))
+        cur = batch.select(*STATE_COLUMNS).persist()
+        both = cur.withColumn("_new", F.lit(True))
+        before = state.parts(batch.sparkSession, batch_id)
+        if before is not None:
+            touched = before.join(cur.select("tracker_id").distinct(), "tracker_id", "left_semi")
+            both = both.unionByName(last_events(touched).withColumn("_new", F.lit(False)))
         tw = trailing_windows(both, n, "window", order=ARRIVAL_ORDER, position=arrival_position())
         emit(tw.filter(F.col("_new")), batch_id)
-        desc = [F.col(c).desc() for c in ARRIVAL_ORDER]
-        kept = (both.withColumn("_r", F.row_number().over(
-            Window.partitionBy("tracker_id").orderBy(*desc)))
-            .filter(F.col("_r") <= max(n - 1, 1)).select(*STATE_COLUMNS))
-        untouched = prev.join(touched, "tracker_id", "left_anti")
-        _put(kept.unionByName(untouched), f"{state_dir}/batch_id={batch_id}")
+        state.put(last_events(cur), batch_id)
         cur.unpersist()
 
     return fn
@@ -136,10 +221,7 @@ def panes(out: str, period_s: int, delay_s: int, emit: Callable[[DataFrame, int]
             F.array("seq").alias("ids"), _us("event_dt").alias("max_event_us"),
             F.struct("seq", _us("event_dt").alias("event_us"), "speed", "power").alias("last"))
         prev = _read_state(spark, state_dir, batch_id, cur.limit(0))
-        clock_path = last_version(spark, clock_dir, batch_id)
-        before = spark.read.parquet(clock_path).collect()[0][0] if clock_path else None
-        now = batch.agg(F.max(_us("arrival_dt"))).collect()[0][0]
-        clock = max(v for v in (before, now) if v is not None) if (before or now) else None
+        _, clock = advance_clock(spark, clock_dir, batch_id, *latest_times(batch))
         merged = _merge_panes(prev.select(*PANE_COLUMNS).unionByName(cur)).persist()
         if clock is None:
             closed = merged.limit(0)
@@ -148,7 +230,6 @@ def panes(out: str, period_s: int, delay_s: int, emit: Callable[[DataFrame, int]
         emit(closed, batch_id)
         _put(merged.join(closed.select("tracker_id", "pane_us"), ["tracker_id", "pane_us"],
                          "left_anti"), f"{state_dir}/batch_id={batch_id}")
-        _put(spark.createDataFrame([(clock,)], "clock bigint"), f"{clock_dir}/batch_id={batch_id}")
         merged.unpersist()
 
     return fn
@@ -186,15 +267,13 @@ def silence(out: str, timeout_s: int, speed: int, power: int, delay_s: int,
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        events = batch.filter(F.col("tracker_id").isNotNull())
         q = F.coalesce((F.col("speed") > speed) & (F.col("power") > power), F.lit(False))
-        cur = batch.select("tracker_id", "seq", "event_dt", "arrival_dt",
-                           _us("arrival_dt").alias("arrival_us"), "topic_partition", "topic_offset",
+        cur = events.select("tracker_id", "seq", "event_dt", "arrival_dt",
+                            _us("arrival_dt").alias("arrival_us"), "topic_partition", "topic_offset",
                            q.alias("qualifies"), F.lit(False).alias("fired")).persist()
         prev = _read_state(spark, state_dir, batch_id, cur.limit(0))
-        clock_path = last_version(spark, clock_dir, batch_id)
-        before = spark.read.parquet(clock_path).collect()[0][0] if clock_path else None
-        now = cur.agg(F.max("arrival_us")).collect()[0][0]
-        clock = max(v for v in (before, now) if v is not None) if (before or now) else None
+        _, clock = advance_clock(spark, clock_dir, batch_id, *latest_times(batch))
         prev = prev.select(*WATCH_COLUMNS)
         touched = cur.select("tracker_id").distinct()
         both = prev.join(touched, "tracker_id", "left_semi").unionByName(cur)
@@ -212,7 +291,6 @@ def silence(out: str, timeout_s: int, speed: int, power: int, delay_s: int,
         emit(by_next.select(*WATCH_COLUMNS).unionByName(timed.select(*WATCH_COLUMNS)), batch_id)
         _put(last.withColumn("fired", F.col("fired") | due).select(*WATCH_COLUMNS),
              f"{state_dir}/batch_id={batch_id}")
-        _put(spark.createDataFrame([(clock,)], "clock bigint"), f"{clock_dir}/batch_id={batch_id}")
         nx.unpersist()
         cur.unpersist()
 

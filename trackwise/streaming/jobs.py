@@ -17,7 +17,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackwise.functions.hashing import topic_partition
 from trackwise.functions.timefmt import ntz, utc_date, utc_wall_time
 from trackwise.operators import detectors as D
 from trackwise.operators.admission import admit_alerts
@@ -27,7 +26,6 @@ from trackwise.schemas import MEASURES
 from trackwise.sources import wire as Wr
 from trackwise.sources.messages import telemetry_from_messages, telemetry_messages_decoded
 from trackwise.sources.tables import read_table, table_path
-from trackwise.sources.topics import publish
 from trackwise.sources import fs
 from trackwise.streaming import batches as B
 from trackwise.streaming.sources import message_stream
@@ -70,17 +68,25 @@ def _file_sink(df: DataFrame, out: str, name: str, partition_by: tuple[str, ...]
     return w.start()
 
 
-def _batch_sink(df: DataFrame, out: str, name: str, fn, mode: str = "append") -> StreamingQuery:
+def _batch_sink(df: DataFrame, out: str, name: str, fn, mode: str = "append",
+                every: str | None = None) -> StreamingQuery:
+    """Starts a query that ends with its backlog or, if ``every`` gives a time
+    such as ``10 seconds``, one that takes what has come each time until it is
+    stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (df.writeStream.outputMode(mode).foreachBatch(fn)
             .option("checkpointLocation", f"{out}/_checkpoints/{name}")
-            .queryName(f"{name}_{abs(hash(out)) % 10**8}").trigger(availableNow=True).start())
+            .queryName(f"{name}_{abs(hash(out)) % 10**8}").trigger(**trigger).start())
 
 
 # --- telemetry stream prepared for keyed state -----------------------------
 
 def kept_telemetry(raw: DataFrame) -> DataFrame:
     """Kept telemetry messages, with times also in microseconds."""
-    t = telemetry_from_messages(raw)
+    return timed(telemetry_from_messages(raw))
+
+
+def timed(t: DataFrame) -> DataFrame:
     return t.select("message_id", "seq", "tracker_id", "source_type", "event_dt", "arrival_dt",
                     "latitude", "longitude", "speed", "fuel", "power",
                     F.col("gsm_signal").cast("int").alias("gsm_signal"),
@@ -190,10 +196,12 @@ def stale_signal_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- silence monitor --------------------------------------------------------
 
-def start_silence_monitor(raw: DataFrame, out: str, p: SignalLostParams = SignalLostParams()) -> StreamingQuery:
-    fn = B.silence(out, p.timeout_s, p.speed, p.power, ARRIVAL_DELAY_S,
-                   _write_closed(f"{out}/watch_alerts"))
-    return _batch_sink(kept_telemetry(raw), out, "watch", fn)
+def start_silence_monitor(raw: DataFrame, out: str, p: SignalLostParams = SignalLostParams(),
+                          delay_s: int = ARRIVAL_DELAY_S, every: str | None = None) -> StreamingQuery:
+    """Watches for trackers that go silent. With ``every`` the watch runs until
+    it is stopped, and its timers also fire while the whole topic is silent."""
+    fn = B.silence(out, p.timeout_s, p.speed, p.power, delay_s, _write_closed(f"{out}/watch_alerts"))
+    return _batch_sink(B.with_ticks(kept_telemetry(raw), live=every is not None), out, "watch", fn, every=every)
 
 
 def silence_alerts(spark: SparkSession, out: str, as_of: datetime,
@@ -228,74 +236,6 @@ def signal_silence_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     return silence_alerts(spark, out, MONITOR_AS_OF)
 
 
-# --- all detectors, published ------------------------------------------------
-
-def _publish_alerts(topic_folder: str | None, servers: str | None, partitions: int, label: bool):
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        events = F.transform("window", lambda x: Wr.wire_event(
-            x["tracker_id"], x["source_type"], x["event_dt"], x["latitude"], x["longitude"],
-            x["speed"], x["fuel"], x["power"], x["gsm_signal"], x["gps_satellites"]))
-        value = Wr.encode_alert(F.col("tracker_id"), F.col("trigger_id"), F.col("trigger_type"),
-                                F.col("trigger_info"), events, F.col("trigger_dt"), F.col("event_dt"))
-        msgs = batch.select("tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt",
-                            topic_partition("tracker_id", partitions).alias("partition"),
-                            value.alias("value"))
-        if topic_folder:
-            msgs.write.mode("overwrite").parquet(f"{topic_folder}/batch_id={batch_id}")
-            msgs = batch.sparkSession.read.parquet(f"{topic_folder}/batch_id={batch_id}")
-        if servers:
-            publish(msgs.select(F.col("tracker_id").alias("key"), "value", "partition"), ALERT_TOPIC,
-                    servers=servers)
-        if label:
-            for alert in msgs.select("trigger_type", "tracker_id", "event_dt").toLocalIterator():
-                print(f"[{alert.trigger_type}] {alert.tracker_id} {alert.event_dt}")
-    return fn
-
-
-def start_detect_alerts(raw: DataFrame, out: str, servers: str | None = None,
-                        label: bool = False) -> list[StreamingQuery]:
-    """The four wired rules on the telemetry topic: the count-window rules
-    share one window of six events per micro-batch; stale panes are kept as
-    arrival panes per tracker. Alerts go to the alert topic partition of
-    their tracker."""
-    t = kept_telemetry(raw)
-    publish_batch = _publish_alerts(f"{out}/topic", servers, ALERT_PARTITIONS, label)
-    names = list(D.ALERT_COLUMNS) + ["window"]
-
-    def emit(tw: DataFrame, batch_id: int) -> None:
-        w = F.col("window")
-        structs = [F.when(cond, F.struct(*[cols[k].alias(k) for k in names]))
-                   for cond, cols, _ in (D.data_gap_rule(w), D.fuel_jump_rule(w),
-                                         D.power_lost_rule(w))]
-        fired = (tw.select(F.explode(F.filter(F.array(*structs), lambda a: a.isNotNull())).alias("a"))
-                 .select("a.*"))
-        publish_batch(fired, batch_id)
-
-    q1 = _batch_sink(t, out, "window_alerts", B.windowed(out, 6, emit))
-    q2 = _batch_sink(t, out, "panes", B.panes(out, 60, ARRIVAL_DELAY_S,
-                                              _write_closed(f"{out}/panes_closed")))
-    return [q1, q2]
-
-
-def detect_alerts_from_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts of the four wired rules from the telemetry topic as wire JSON,
-    with their alert-topic partition. Count-window alerts are published as
-    they fire; pane alerts once the panes are merged at the end of the run."""
-    out = fresh_output(spark, "detect_alerts")
-    for q in start_detect_alerts(message_stream(spark, table_path(root, "telemetry_messages")), out):
-        run_until_done(q)
-    stale = stale_alerts_from_panes(B.final_panes(spark, out, f"{out}/panes_closed"))
-    t_events = kept_telemetry(read_table(spark, root, "telemetry_messages")).select(
-        "tracker_id", "seq", "source_type", "event_dt", "arrival_dt", "latitude", "longitude",
-        "speed", "fuel", "power", F.col("gsm_signal").cast("short").alias("gsm_signal"),
-        F.col("gps_satellites").cast("short").alias("gps_satellites"))
-    _publish_alerts(f"{out}/topic_panes", None, ALERT_PARTITIONS, False)(
-        D.panes_with_events(t_events, stale), 0)
-    cols = ["tracker_id", "trigger_type", "seq", "event_dt", "trigger_dt", "partition", "value"]
-    return (spark.read.parquet(f"{out}/topic").select(*cols)
-            .unionByName(spark.read.parquet(f"{out}/topic_panes").select(*cols)))
-
-
 # --- landing, ingestion and counts -------------------------------------------
 
 def start_landing(telemetry: DataFrame, alerts: DataFrame, out: str) -> StreamingQuery:

@@ -10,13 +10,14 @@ from trackwise.schemas import RAW_MESSAGE
 from trackwise.sources.topics import read_messages
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   servers: str | None = None, topic: str | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str = "", max_files_per_trigger: int | None = None,
+                   servers: str | None = None, topic: str | None = None, starting: str = "earliest") -> DataFrame:
     """A stream of landed messages. ``path`` is a folder of Parquet files (new
     files are picked up as they land) or one Parquet file; with ``servers``
-    the topic is read from Kafka instead, from the earliest offset."""
+    the topic is read from Kafka instead, from ``starting``: ``earliest``,
+    ``latest`` or offsets per partition as JSON."""
     if servers:
-        return read_messages(spark, topic or "", servers=servers, streaming=True)
+        return read_messages(spark, topic or "", servers=servers, streaming=True, starting_offsets=starting)
     r = spark.readStream.schema(RAW_MESSAGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
