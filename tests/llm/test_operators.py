@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from trackwise.llm import bpe, chat, html_text, jobs, licenses, mixing, near_duplicates, quality_model, token_counts
 from trackwise.llm import quality_rules, top_k
 
@@ -107,6 +108,8 @@ def test_mix_meets_targets(spark, tables):
         assert 0 <= r.taken <= 3 * r["size"]
         by_target[r.target, r.source_size] += r.taken
     assert sum(t for t, _ in by_target) == pytest.approx(sum(r["size"] for r in rows))
+    if len(by_target) == len({d.source for d in stored(spark, tables, "documents")}):
+        assert all(abs(taken - target) < 2 for (target, _), taken in by_target.items())
     same(rows, map(tuple, jobs.source_mix(spark, tables).collect()))
 
 
@@ -275,6 +278,23 @@ def test_transcripts_are_legal_and_blocks_join(spark, monkeypatch):
     assert whole[1].count("<|im_end|>") == len(roles)
 
 
+def test_far_apart_turn_numbers_are_one_conversation(spark):
+    # made-up chat turns, numbered by time
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 5000, "assistant", "b"), (1, None, "user", "c")],
+                                  "conv_id long, turn long, role string, text string")
+    row, = chat.transcripts(turns).collect()
+    assert (row.part, row.n_turns) == (0, 3) and row.text.startswith("<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb")
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, tables):
+    names = ["size", "target", "n_words", "kept", "text_key", "order_key", "source_size", "taken"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").selectExpr("*", *[f"concat('{n}', doc_id) as {n}" for n in names])
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        out = stage(spark, docs, tables)
+        assert out.columns[:len(docs.columns)] == docs.columns, name
+        assert all(r[n] == (None if r.doc_id is None else f"{n}{r.doc_id}") for r in out.limit(50).collect() for n in names), name
+
+
 def test_one_document_of_each_group_stays(spark):
     base = " ".join(f"w{i}" for i in range(100))
     rows = [(3, base), (1, base + " end"), (1, base + " end"), (2, "other text"), (None, base), (5, None)]

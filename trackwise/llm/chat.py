@@ -16,7 +16,11 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from trackwise.operators.sequence import SkewSplit, ranked
+
 BLOCK_TURNS = 1024
+#: From how many turns on a conversation is numbered by several tasks.
+LONG_CONVERSATIONS = SkewSplit(1_000_000, 250_000)
 START, SYSTEM, USER, ASSISTANT = range(4)
 NAMES = ("", "system", "user", "assistant")
 ROLES = {"system": SYSTEM, "developer": SYSTEM, "user": USER, "human": USER, "prompter": USER,
@@ -149,19 +153,21 @@ def rendered(turns: pa.Array, first: pa.Array, last: pa.Array, ends: pa.Array) -
 def transcripts(conversations: DataFrame) -> DataFrame:
     """Repaired transcripts of ``conv_id, turn, role, text``.
 
-    One row per conversation and block of :data:`BLOCK_TURNS` turn numbers:
-    ``conv_id, part, n_turns, text, merged, relabelled, inserted``. Most
-    conversations have one part; the texts of several, in order of ``part``,
-    make up the transcript.
+    One row per conversation: ``conv_id, part, n_turns, text, merged,
+    relabelled, inserted``. Only one of over :data:`BLOCK_TURNS` turns comes in
+    several parts, so that a task never holds all of a huge one; their texts, in
+    order of ``part``, make up the transcript.
 
     Turns are taken by number, those without one last; equal numbers by role
     and text. A null conversation id is a conversation of its own. Unknown or
     null roles are given the one that fits; null texts are empty.
     """
-    part = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(2 ** 62))
-    turns = F.sort_array(F.collect_list(F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")))
-    blocks = conversations.groupBy("conv_id", part.alias("part")).agg(turns.alias("turns"))
+    placed = ranked(conversations.select("conv_id", "turn", "role", "text", F.col("turn").isNull().alias("unnumbered")),
+                    "conv_id", ("unnumbered", "turn", "role", "text"), F.coalesce(F.col("turn").cast("long"), F.lit(2 ** 62)),
+                    "place", LONG_CONVERSATIONS)
+    part = F.floor((F.col("place") - 1) / BLOCK_TURNS)
+    turns = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    blocks = placed.groupBy("conv_id", part.alias("part")).agg(turns.alias("turns"))
     ways = (blocks.select("conv_id", "part", F.arrow_udf(block_costs, "array<double>")("turns").alias("costs"))
             .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("blocks"))
             .select(F.col("conv_id").alias("of"), F.explode(F.arrow_udf(block_routes, ROUTES)("blocks")).alias("way"))

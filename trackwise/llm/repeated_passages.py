@@ -132,20 +132,15 @@ def suffixes(texts: DataFrame, width: int) -> DataFrame:
 
 
 def deep_nodes(group: pa.Table) -> pa.Table:
-    """``text_no, repeats``: places of a group's suffixes that share all words
-    of their window with another one, or are known to."""
+    """``text_no, at``: places of a group's suffixes that share all words of
+    their window with another one, or are known to."""
     text_no, at, head, tail = (group.column(c).to_numpy() for c in ("text_no", "at", "head", "tail"))
     leaves = np.lexsort((tail, head))
     same = (head[leaves[1:]] == head[leaves[:-1]]) & (tail[leaves[1:]] == tail[leaves[:-1]])
     inner = group.column("known").to_numpy()[leaves].astype(bool)
     inner[1:] |= same
     inner[:-1] |= same
-    places = leaves[inner]
-    places = places[np.argsort(text_no[places], kind="stable")]
-    texts, start = np.unique(text_no[places], return_index=True)
-    ends = np.append(start, len(places)).astype(np.int32)
-    return pa.table({"text_no": pa.array(texts, pa.int64()),
-                     "repeats": pa.ListArray.from_arrays(pa.array(ends), pa.array(at[places], pa.int32()))})
+    return group.select(["text_no", "at"]).take(pa.array(leaves[inner]))
 
 
 def joined_small(rows: DataFrame, common: DataFrame, keys: list[str]) -> DataFrame:
@@ -154,7 +149,7 @@ def joined_small(rows: DataFrame, common: DataFrame, keys: list[str]) -> DataFra
 
 
 def repeated_places(texts: DataFrame, width: int) -> DataFrame:
-    """``text_no, repeats`` (places of windows) for ``text_no, text, n_words,
+    """``text_no, at`` of every repeated window, for ``text_no, text, n_words,
     common``. A text may come in several rows."""
     most = max(GROUP_SUFFIXES * PLAN_SHARE, 2)
     sample = suffixes(texts.sample(PLAN_SHARE, seed=1), width)
@@ -168,7 +163,7 @@ def repeated_places(texts: DataFrame, width: int) -> DataFrame:
     dealt = joined_small(joined_small(suffixes(texts, width), heads, ["head"]), sure, ["head", "tail"])
     return (dealt.select("text_no", "at", "head", "tail", F.coalesce("sure", F.lit(False)).alias("known"),
                          F.pmod(prefix, F.lit(groups)).alias("group"))
-            .groupBy("group").applyInArrow(deep_nodes, "text_no long, repeats array<int>"))
+            .groupBy("group").applyInArrow(deep_nodes, "text_no long, at int"))
 
 
 def covered(text: Column, repeats: Column, width: int) -> Column:
@@ -216,7 +211,7 @@ def find_repeats(documents: DataFrame, width: int = 35) -> DataFrame:
         documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")))
         .select("text_no", "text", "n_words", "common"), "open_contents")
 
-    places = repeated_places(texts, width).groupBy("text_no").agg(F.flatten(F.collect_list("repeats")).alias("places"))
+    places = repeated_places(texts, width).groupBy("text_no").agg(F.collect_list("at").alias("places"))
     spans = texts.join(places, "text_no", "left").select(
         "text_no", covered(F.col("text"), F.col("places"), width).alias("spans"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").cast("int").alias("stop")))
