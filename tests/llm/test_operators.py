@@ -224,6 +224,9 @@ def test_counts_without_repeated_lines(spark, tables):
      "T\nOne, two three\nFour"),
     ("<div class=sidebar><p>Links, links, links</p></div><div class=post><p>Body text, here.</p>"
      "<div class=comments><p>Great, really, great</p></div></div>", "Body text, here."),
+    ("<title>Page</title><div><p>Body text, here.</p></div>", "Body text, here."),
+    ("<p>He said <span class='comment'>a true thing</span> about it</p>", "He said a true thing about it"),
+    ("<article><p>Text, here.</p><p><span class='share'>Share this</span></p></article>", "Text, here."),
     ("<article><p>cut off", "cut off")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
 #: Elements whose content is never article text.
-DROPPED = frozenset("""head script style noscript template svg math canvas iframe object embed audio video map
+DROPPED = frozenset("""head title script style noscript template svg math canvas iframe object embed audio video map
     select textarea input option datalist""".split())
 #: Elements around an article.
 OUTER = frozenset("nav header footer aside button dialog menu".split())
@@ -63,6 +63,11 @@ class Node:
     mark: str = ""  # the word or element name that places it around the article
     closed: bool = False
     prose: int = 0  # characters outside links, with those of inner containers
+    open_tags: frozenset = frozenset()  # names of this element and those around it
+
+    def __post_init__(self) -> None:
+        around = self.parent.open_tags if self.parent else frozenset()
+        self.open_tags = around if self.tag in around else around | {self.tag}
 
 
 @dataclass(eq=False)
@@ -83,12 +88,15 @@ class TreeBuilder(HTMLParser):
         self.in_link = False
         self.hidden: list[str] = []
         self.hidden_mark = ""
+        self.plain = False
 
     def end_block(self) -> None:
+        """Ends a block of text. It is left out if all of it stands in marked
+        inline elements; within other text they are part of the sentence."""
         text = SPACE.sub(" ", "".join(self.run)).strip()
-        if text and not self.here.dropped:
+        if text and self.plain and not self.here.dropped:
             self.here.items.append(Block(text, self.linked))
-        self.run, self.linked, self.in_link = [], 0, False
+        self.run, self.linked, self.in_link, self.plain = [], 0, False, False
 
     def open(self, node: Node) -> None:
         self.here.items.append(node)
@@ -96,12 +104,13 @@ class TreeBuilder(HTMLParser):
         self.here = node
 
     def leave_head(self) -> None:
-        node = self.here
-        while node.parent and node.tag != "head":
+        node, head = self.here, None
+        while node.parent:
+            head = node if node.tag in ("head", "title") else head
             node = node.parent
-        if node.parent:
+        if head:
             self.end_block()
-            self.here = node.parent
+            self.here = head.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.here.tag in ("head", "title") and tag not in IN_HEAD:
@@ -159,6 +168,8 @@ class TreeBuilder(HTMLParser):
                 return
         self.end_block()
         self.hidden.clear()
+        if tag not in self.here.open_tags:
+            return
         node = self.here
         while node.parent and node.tag != tag:
             node = node.parent
@@ -169,8 +180,9 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.here.tag == "head" and data.strip():
             self.leave_head()
-        if not self.hidden and not self.here.dropped:
+        if not self.here.dropped:
             self.run.append(data)
+            self.plain = self.plain or not self.hidden and not data.isspace()
             if self.in_link:
                 self.linked += len(data.strip())
 
@@ -225,12 +237,15 @@ def drop_surroundings(nodes: list[Node]) -> None:
     articles = [n for n in nodes if n.article and n.tag in ("article", "main") and n.prose]
     around = holders(articles)
     inner = [n for n in articles if n not in around]
-    apart, told = set(), False
+    apart, told, inside = set(), False, set(articles)  # articles and what is in them
     for node in nodes:
+        of_article = node.parent in inside
+        if of_article:
+            inside.add(node)
         if node.mark in OUTER or node.mark in APART or node.parent in apart:
             apart.add(node)
         elif node.tag == "p" and node.prose and not told:
-            told = not holders([node]).isdisjoint(articles)
+            told = of_article
     around_longest = holders([max(inner, key=lambda n: n.prose)] if inner and not told else [])
     unread = {n for n in nodes if n.dropped}
     for node in nodes:

@@ -163,11 +163,12 @@ def train(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     (``doc_id, label`` of 0 or 1; others are ignored).
 
     Only the features of at most ``training_rows`` labelled documents reach
-    the driver. Repeated ids count as often as they match.
+    the driver. Their labels, no more than that, are sent to every task, so texts
+    are not shuffled. Repeated ids count as often as they match.
     """
     chosen = (labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training_rows))
-    rows = (documents.select("doc_id", "text").join(chosen.select("doc_id", "label"), "doc_id")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
             .select("doc_id", "label", features("text").alias("x"))
             .orderBy(F.xxhash64("doc_id"), "doc_id", "label", "x").limit(training_rows).toPandas())
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), len(FEATURES))

@@ -108,8 +108,9 @@ def default_rules() -> list[Rule]:
 
 def order_rules(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second on up to ``sample_rows`` documents,
-    best first."""
-    sample = documents.limit(sample_rows).persist()
+    best first. Only as many partitions are read as hold that many, and only
+    these documents are measured."""
+    sample = measures(documents.sparkSession.createDataFrame(documents.take(sample_rows), documents.schema)).persist()
 
     def timed(rejects: Column) -> tuple[int, float]:
         start = time.perf_counter()
@@ -139,7 +140,7 @@ def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: in
     """Documents with their measures, ``base_failed``, ``rejected_by`` and
     ``kept``. Expects ``text``; a null or blank text fails the base rules."""
     measured = measures(documents)
-    ordered = order_rules(measured, rules or default_rules(), sample_rows)
+    ordered = order_rules(documents, rules or default_rules(), sample_rows)
     return (measured.withColumn("base_failed", base_failed())
             .withColumn("rejected_by", rejected_by([Rule("base", F.col("base_failed")), *ordered]))
             .withColumn("kept", F.col("rejected_by").isNull()))
