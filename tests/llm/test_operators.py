@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -232,6 +233,15 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text("<div><p>Some text, here.</p></section>" * n)
+        return time.process_time() - start
+    seconds(500)
+    assert seconds(16_000) < 12 * seconds(4_000)
+
+
 PROSE = "A sentence of the article, long enough to be read as prose, and then some more of it."
 MENU = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
 

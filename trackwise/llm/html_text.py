@@ -383,15 +383,16 @@ def main_text(html: str | None) -> str:
     kept, levels = {best}, [best.parent] if best.parent else []
     while levels and levels[-1].parent and not best.article:
         levels.append(levels[-1].parent)
+    above = set(levels)
     for level in levels:
-        kept.update(item for item in level.items if isinstance(item, Node) and item not in levels
+        kept.update(item for item in level.items if isinstance(item, Node) and item not in above
                     and belongs(item, best))
     out, stack = [], [levels[-1] if levels else best]
     while stack:
         item = stack.pop()
         if item in kept:
             out += blocks(item)
-        elif item in levels:
+        elif item in above:
             stack.extend(reversed(item.items))
         elif isinstance(item, Block) and item.linked < 0.5 * len(item.text):
             out.append(item.text)
