@@ -98,7 +98,7 @@ def test_written_documents_one_per_request(spark, odd):
     Fl.write_geojson_documents(t, path)
     docs = [json.loads(r.value) for r in spark.read.text(path).collect()]
     assert sorted(d["request_id"] for d in docs) == sorted(r.request_id for r in t.collect())
-    assert all(d["track"]["type"] == "FeatureCollection" for d in docs)
+    assert all(d["type"] == "FeatureCollection" and isinstance(d["features"], list) for d in docs)
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])

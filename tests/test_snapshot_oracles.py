@@ -34,16 +34,34 @@ def test_incremental_versions_restart_and_law(spark, sf01):
     prev = read_table(spark, sf01, "tracker_state")
     t = telemetry(spark, sf01)
     out = fresh_output(spark, "test_incremental")
-    J.roll_snapshot_by_day(spark, prev, t.filter(F.to_date("arrival_dt") <= "2024-05-10"), out)
+    J.roll_snapshot_by_day(spark, prev, t.filter(F.col("arrival_dt") < "2024-05-10 12:00:00"), out)
+    first = J.day_folders(spark, out)
     got = J.roll_snapshot_by_day(spark, prev, t, out)
     once = J.roll_snapshot_by_day(spark, prev, t, fresh_output(spark, "test_incremental_once"))
+    later = J.day_folders(spark, out)
+    assert {d for d in first if later[d] != first[d]} == {"2024-05-10"} and max(later) > "2024-05-20"
     cols = ["version_date", "tracker_id", "last_event_dt", "last_event_id", "ins_dt", "upd_dt"]
     def key(r):
         return tuple(str(r[c]) for c in cols)
     assert sorted(map(key, got.collect())) == sorted(map(key, once.collect()))
-    final = J.snapshot_as_of(spark, prev, out + "/versions", "2099-01-01")
+    final = J.snapshot_as_of(spark, prev, out, "2099-01-01")
     merged = S.merge_snapshot(prev, S.latest_state(t))
     snap_cols = list(J.SNAPSHOT_OUTPUT)
     def k2(r):
         return tuple(str(r[c]) for c in snap_cols)
     assert sorted(map(k2, final.collect())) == sorted(map(k2, merged.select(*snap_cols).collect()))
+
+
+def test_versions_are_named_after_their_inputs(spark):
+    from trackwise.plans.common import fresh_output
+    out = fresh_output(spark, "test_versions")
+    table, versions = f"{out}/table", f"{out}/versions"
+    spark.range(3).write.parquet(table)
+
+    def version():
+        return J.write_version(spark.read.parquet(table), versions, [table])
+    first = version().inputFiles()
+    assert version().inputFiles() == first
+    spark.range(2).write.mode("append").parquet(table)
+    assert version().count() == 5 and not set(version().inputFiles()) & set(first)
+    assert spark.read.parquet(*first).count() == 3

@@ -29,6 +29,17 @@ def wall_time(ts, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def epoch_micros(ts) -> Column:
+    """A zoneless time as microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+
+
+def floor_to(ts, seconds: int) -> Column:
+    """A zoneless time cut to a whole number of ``seconds`` since 1970."""
+    micros = epoch_micros(ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(seconds * 1_000_000)), F.expr(_EPOCH_NTZ))
+
+
 def utc_date(ts) -> Column:
     """The UTC calendar date of an instant."""
     return F.to_date(utc_wall_time(ts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackwise.session import shared_dir
 from trackwise.sources.tables import read_table, telemetry_from_events
@@ -29,3 +29,11 @@ def stable_output(spark: SparkSession, job: str, *inputs: str) -> str:
     rerun resumes from or rewrites the same versions."""
     key = hashlib.sha1("\u0001".join(inputs).encode()).hexdigest()[:16]
     return shared_dir(spark, "trackwise", job, key)
+
+
+def content_name(spark: SparkSession, paths: list[str]) -> str:
+    """A name for what stored tables hold now: a new, changed or missing file
+    gives another one. Only names, sizes and times of the files are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime"))).alias("h")).first()
+    return hashlib.sha1(f"{seen.n} {seen.h}".encode()).hexdigest()[:16]

@@ -2,8 +2,8 @@
 snapshot, profile flags, the online flag and day-by-day versions.
 
 The previous snapshot ``tracker_state`` was taken at 2024-05-01 00:00.
-Every run writes its snapshot to a new folder, so an earlier version is never
-modified.
+A snapshot is written as a version named after its inputs, so an earlier
+version is never modified and a retry gives the same one.
 """
 
 from __future__ import annotations
@@ -11,21 +11,23 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from trackwise.functions.timefmt import ntz
 from trackwise.operators import state as S
 from trackwise.operators.assignments import assigned_at
-from trackwise.plans.common import stable_output, telemetry
-from trackwise.schemas import MEASURES
+from trackwise.plans.common import content_name, stable_output, telemetry
+from trackwise.schemas import MEASURES, TRACKER_STATE
 from trackwise.sources import fs
-from trackwise.sources.tables import read_table
+from trackwise.sources.tables import read_table, table_path
 
 PREVIOUS_AS_OF = datetime(2024, 5, 1)
 QUIET_AS_OF = datetime(2024, 5, 29)
 
 SNAPSHOT_OUTPUT = ("tracker_id", *MEASURES, "online", "last_event_dt", "last_event_id",
                    "ins_dt", "upd_dt")
+#: A day's version: snapshot rows and the day that changed them.
+DAY_VERSION = T.StructType([TRACKER_STATE[c] for c in SNAPSHOT_OUTPUT] + [T.StructField("version_date", T.DateType())])
 
 
 def latest_tracker_state(spark: SparkSession, root: str) -> DataFrame:
@@ -53,12 +55,24 @@ latest AS (
 LATEST_TRACKER_STATE_SQL = "WITH " + _LATEST_CTE + "SELECT * FROM latest"
 
 
-def _write_version(spark: SparkSession, df: DataFrame, job: str, root: str) -> DataFrame:
-    """Writes ``df`` as a new version of ``job`` for the tables under
-    ``root``, beside the earlier ones, and returns it read back."""
-    path = f"{stable_output(spark, job, root)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def write_version(df: DataFrame, folder: str, tables: list[str]) -> DataFrame:
+    """Writes ``df`` as a version in ``folder``, named after the content of the
+    stored ``tables`` it was made from, and returns it read back.
+
+    A retry with the same files finds that version and writes nothing; new or
+    changed files give a new one beside it. What a stopped run left half
+    written is ignored."""
+    spark = df.sparkSession
+    version = f"{folder}/{content_name(spark, tables)}"
+    written = [f"{version}/{d}" for d in fs.list_dirs(spark, version) if fs.is_complete(spark, f"{version}/{d}")]
+    if not written:
+        written = [f"{version}/{uuid.uuid4().hex}"]
+        df.write.parquet(written[0])
+    return spark.read.schema(df.schema).parquet(written[0])
+
+
+def _stored_version(df: DataFrame, job: str, root: str, *tables: str) -> DataFrame:
+    return write_version(df, stable_output(df.sparkSession, job, root), [table_path(root, t) for t in tables])
 
 
 def merge_tracker_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +80,7 @@ def merge_tracker_snapshot(spark: SparkSession, root: str) -> DataFrame:
     result as a new snapshot version."""
     prev = read_table(spark, root, "tracker_state")
     merged = S.merge_snapshot(prev, S.latest_state(telemetry(spark, root)))
-    return _write_version(spark, merged.select(*SNAPSHOT_OUTPUT), "merge_tracker_snapshot", root)
+    return _stored_version(merged.select(*SNAPSHOT_OUTPUT), "merge_tracker_snapshot", root, "tracker_state", "tracker_events")
 
 
 _MERGE_CTE = _LATEST_CTE + """,
@@ -152,7 +166,7 @@ def refresh_tracker_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The next snapshot from the previous one, stored events and logged
     lost-signal alerts, written as a new version."""
     snap = refreshed_snapshot(spark, root).select(*SNAPSHOT_OUTPUT)
-    out = _write_version(spark, snap, "refresh_tracker_snapshot", root)
+    out = _stored_version(snap, "refresh_tracker_snapshot", root, "tracker_state", "tracker_events", "trigger_log")
     return out.select("tracker_id", *MEASURES, "online", "last_event_dt", "last_event_id")
 
 
@@ -262,31 +276,48 @@ def day_winners(t: DataFrame) -> DataFrame:
                     F.lit(True).alias("online"))
 
 
+def day_folders(spark: SparkSession, out: str) -> dict[str, str]:
+    """The folder of each day's version, by day: that of the last finished run
+    which wrote the day."""
+    found = {}
+    for run in fs.list_dirs(spark, out):
+        if fs.is_complete(spark, f"{out}/{run}"):
+            found |= {d.split("=", 1)[1]: f"{out}/{run}/{d}" for d in fs.list_dirs(spark, f"{out}/{run}")}
+    return found
+
+
+def day_versions(spark: SparkSession, out: str, before: str | None = None) -> DataFrame:
+    """The rows of every day's version under ``out``, or of those ``before`` a day."""
+    folders = [f for day, f in day_folders(spark, out).items() if before is None or day < before]
+    if not folders:
+        return spark.createDataFrame([], DAY_VERSION)
+    return spark.read.schema(DAY_VERSION).option("basePath", out).parquet(*folders).select(*DAY_VERSION.names)
+
+
+def last_versions(versions: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each tracker's row in the latest of ``versions``, else its ``previous`` one."""
+    last = versions.groupBy("tracker_id").agg(F.max_by(F.struct(*SNAPSHOT_OUTPUT[1:]), "version_date").alias("r")).select("tracker_id", "r.*")
+    return last.unionByName(previous.select(*SNAPSHOT_OUTPUT).join(last.select("tracker_id"), "tracker_id", "left_anti"))
+
+
 def roll_snapshot_by_day(spark: SparkSession, previous: DataFrame, t: DataFrame,
                          out: str) -> DataFrame:
     """Rolls ``previous`` forward one arrival day at a time and writes, per
-    day, the rows that day changed as a version folder
-    (``versions/version_date=D``). Returns every version's rows.
+    day, the rows that day changed as a version (``run=N/version_date=D``).
+    Returns every version's rows.
 
     All days are computed in one pass: each tracker's winner per arrival
     day (a map-side combined aggregate), then a running maximum of device
     time over the tracker's days (a window over at most one row per day).
     A day's winner changes the snapshot when it is strictly newer than that
-    maximum and than the previous snapshot. Days already written are kept:
-    a rerun continues from the last written version, merged into
-    ``previous``, and rewrites only later days (dynamic partition
-    overwrite, so a retried write replaces its own days)."""
-    versions = f"{out}/versions"
-    done = sorted(d.split("=", 1)[1] for d in fs.list_dirs(spark, versions) if d.startswith("version_date="))
-    state = previous.select(*SNAPSHOT_OUTPUT)
-    winners = day_winners(t)
-    if done and fs.is_complete(spark, versions):
-        written = spark.read.parquet(versions)
-        last = written.withColumn("_r", F.row_number().over(
-            Window.partitionBy("tracker_id").orderBy(F.col("version_date").desc())))
-        last = last.filter(F.col("_r") == 1).select(*SNAPSHOT_OUTPUT)
-        state = last.unionByName(state.join(last.select("tracker_id"), "tracker_id", "left_anti"))
-        winners = winners.filter(F.col("version_date") > F.lit(done[-1]).cast("date"))
+    maximum and than the previous snapshot.
+
+    A rerun continues from the last written day. That day is written once more,
+    since more of its events may have arrived; earlier days stay as they are.
+    What a stopped run left half written is ignored."""
+    done = max(day_folders(spark, out), default=None)
+    winners = day_winners(t if done is None else t.where(F.to_date("arrival_dt") >= F.lit(done).cast("date")))
+    state = last_versions(day_versions(spark, out, done), previous) if done else previous
     w = Window.partitionBy("tracker_id").orderBy("version_date")
     seq = (winners
            .withColumn("_prior", F.max("last_event_dt").over(
@@ -305,20 +336,15 @@ def roll_snapshot_by_day(spark: SparkSession, previous: DataFrame, t: DataFrame,
             .withColumn("upd_dt", F.when(known_before, F.col("last_arrival_dt"))
                         .otherwise(F.col("upd_dt")))
             .select(*SNAPSHOT_OUTPUT, "version_date"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version_date").parquet(versions))
-    return spark.read.parquet(versions)
+    runs = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, out)]
+    rows.write.partitionBy("version_date").parquet(f"{out}/run={max(runs, default=0) + 1:09d}")
+    return day_versions(spark, out)
 
 
-def snapshot_as_of(spark: SparkSession, previous: DataFrame, versions: str, day) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, previous: DataFrame, out: str, day) -> DataFrame:
     """The full snapshot after the versions up to ``day``: the latest
     version row of each tracker, else its previous row."""
-    v = spark.read.parquet(versions).filter(F.col("version_date") <= F.lit(day).cast("date"))
-    last = (v.withColumn("_r", F.row_number().over(
-        Window.partitionBy("tracker_id").orderBy(F.col("version_date").desc())))
-        .filter(F.col("_r") == 1).select(*SNAPSHOT_OUTPUT))
-    return last.unionByName(previous.select(*SNAPSHOT_OUTPUT).join(
-        last.select("tracker_id"), "tracker_id", "left_anti"))
+    return last_versions(day_versions(spark, out).where(F.col("version_date") <= F.lit(day).cast("date")), previous)
 
 
 def incremental_snapshot_by_day(spark: SparkSession, root: str) -> DataFrame:
