@@ -70,6 +70,22 @@ def test_sync_tables_to_embedded_database(spark, sf001):
         assert r.rows_written == r.rows_read > 0
 
 
+def test_a_batch_tried_again_counts_once(spark):
+    from trackwise.sources import jdbc
+    url = "jdbc:derby:" + fresh_output(spark, "database").replace("file:", "") + ";create=true"
+    args = url, "readings", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write = jdbc.write_each_batch(*args)
+    write(spark.range(5), 0)
+    broken = spark.range(5, 9, 1, 2).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception, match="made to fail"):
+        write(broken.withColumn("id", F.col("id").cast("bigint")), 1)
+    for _ in range(2):
+        write(spark.range(5, 9), 1)
+    assert sorted(r.id for r in jdbc.read_batches(spark, url, "readings", 2, args[2]).collect()) == list(range(9))
+    stored = jdbc.read_table(spark, url, "readings", properties=args[2])
+    assert stored.count() > 9 and stored.select("attempt").distinct().count() == 3
+
+
 def test_bucket_events_assigns_half_open_ranges(spark):
     from datetime import date, datetime
     from trackwise.operators.lifecycle import bucket_events
