@@ -65,3 +65,20 @@ def test_versions_are_named_after_their_inputs(spark):
     spark.range(2).write.mode("append").parquet(table)
     assert version().count() == 5 and not set(version().inputFiles()) & set(first)
     assert spark.read.parquet(*first).count() == 3
+
+
+def test_going_offline_changes_the_row(spark):
+    """Made-up trackers: one goes offline after its event, one before it, one without any."""
+    from datetime import datetime
+    from trackwise.operators import state as S
+    from trackwise.schemas import TRACKER_EVENTS, TRACKER_STATE, TRIGGER_LOG
+    from trackwise.sources.tables import telemetry_from_events
+    at = lambda hour: datetime(2024, 5, 2, hour)
+    old = datetime(2024, 4, 30)
+    previous = spark.createDataFrame([(k, 1, 1, 1, 1.0, 1.0, 1, 1, True, old, 0, old, None) for k in ("after", "before", "silent", "calm")], TRACKER_STATE)
+    t = telemetry_from_events(spark.createDataFrame(
+        [(n, k, "x", at(10), 1, 1, 1, 1.0, 1.0, 1, 1, at(10), at(10)) for n, k in enumerate(("after", "before"), 1)], TRACKER_EVENTS))
+    log = spark.createDataFrame([(1, "after", "SIGNAL_LOST", at(11), None, ""), (2, "before", "SIGNAL_LOST", at(9), None, ""),
+                                 (3, "silent", "SIGNAL_LOST", at(12), None, "")], TRIGGER_LOG)
+    got = {r.tracker_id: (r.online, r.upd_dt) for r in S.refresh_snapshot(previous, t, log, datetime(2024, 5, 1)).collect()}
+    assert got == {"after": (False, at(11)), "before": (True, at(10)), "silent": (False, at(12)), "calm": (True, None)}

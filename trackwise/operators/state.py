@@ -116,15 +116,16 @@ def refresh_snapshot(previous: DataFrame, t: DataFrame, alert_log: DataFrame,
     Rows follow :func:`merge_snapshot`. A replaced row is online unless a
     lost-signal alert was logged at or after its winner's arrival; a row
     not replaced goes offline when such an alert was logged after
-    ``previous_as_of`` and otherwise keeps its flag."""
+    ``previous_as_of`` and otherwise keeps its flag. ``upd_dt`` is the time of
+    the last change, going offline included."""
     merged = merge_snapshot(previous, latest_state(t))
     sl = last_signal_lost(alert_log)
     j = merged.join(sl, "tracker_id", "left")
     lsl = F.col("last_signal_lost_dt")
-    online = (F.when(F.col("replaced"), ~F.coalesce(lsl >= F.col("last_arrival_dt"), F.lit(False)))
-              .when(F.coalesce(lsl > _ts(previous_as_of), F.lit(False)), F.lit(False))
-              .otherwise(F.col("online")))
-    return j.withColumn("online", online)
+    since = F.when(F.col("replaced"), lsl >= F.col("last_arrival_dt")).otherwise(lsl > _ts(previous_as_of))
+    lost = F.coalesce(since, F.lit(False))
+    return j.withColumns({"online": F.when(lost, F.lit(False)).when(F.col("replaced"), F.lit(True)).otherwise(F.col("online")),
+                          "upd_dt": F.when(lost, lsl).otherwise(F.col("upd_dt"))})
 
 
 def profile_update_flags(t: DataFrame, previous: DataFrame | None = None, *, order=("seq",),
