@@ -4,6 +4,8 @@ fused rules, pruned reads, and day partitions pruned by the track queries."""
 import pytest
 
 from trackwise.operators import tracks as Q
+from trackwise.operators.devices import cell_pairs
+from trackwise.operators.graph import stored
 from trackwise.plans import detection, fleet, ingestion, reports, snapshot, storage
 from trackwise.plans.common import fresh_output
 from trackwise.sources.tables import read_table
@@ -46,3 +48,10 @@ def test_history_prunes_day_partitions(spark, sf01):
     assert "PartitionFilters: [isnotnull(event_date" in text
     assert "event_date#" in text and ">= " in text
     assert "PushedFilters: [IsNotNull(event_dt), GreaterThan(event_dt" in text
+
+
+def test_cell_steps_are_not_sent_to_every_task(spark):
+    cells = stored(spark.range(2000).selectExpr("id AS node", "'t' AS tracker_id", "id AS slot", "0 AS x", "0 AS y", "0 AS z"), "test_cells")
+    pairs = cell_pairs(cells)
+    assert pairs.count() == 1999
+    assert "Broadcast" not in plan_text(pairs)
