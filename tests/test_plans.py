@@ -55,3 +55,9 @@ def test_cell_steps_are_not_sent_to_every_task(spark):
     pairs = cell_pairs(cells)
     assert pairs.count() == 1999
     assert "Broadcast" not in plan_text(pairs)
+
+
+@pytest.mark.parametrize("job", [fleet.tracker_history_since])
+def test_pairs_of_requests_and_rows_are_not_sorted(spark, sf01, job):
+    text = plan_text(job(spark, sf01))
+    assert "windowspecdefinition(tracker_id" in text and "windowspecdefinition(request_id" not in text

@@ -1,6 +1,7 @@
 """Split sequences equal plain window functions, whatever the split. The
 random keys and values are made up for the tests."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -94,6 +95,23 @@ def test_history_ranks_with_split(spark, sf01):
     assert a == b
 
 
+def test_positions_in_pieces_and_of_repeated_requests(spark, monkeypatch):
+    """A busy tracker's rows in pieces of three, and two requests with one id."""
+    from trackwise.operators import tracks as Q
+    monkeypatch.setattr(Q, "PIECE_ROWS", 3)
+    day = dt.datetime(2024, 5, 2)
+    ev = spark.createDataFrame([(k, "t", day + dt.timedelta(seconds=k // 2)) for k in range(20)],
+                               "event_id long, tracker_id string, event_dt timestamp_ntz")
+    bounds = [(1, -1), (2, 0), (3, 4), (4, 9), (5, 8), (5, 7)]
+    req = spark.createDataFrame([(r, "t", day, day + dt.timedelta(seconds=s)) for r, s in bounds],
+                                "request_id long, tracker_id string, as_of timestamp_ntz, since timestamp_ntz")
+    want = []
+    for r in range(1, 6):
+        found = sorted(k for q, s in bounds if q == r for k in range(20) if k // 2 > s)
+        want += [(r, k, n) for n, k in enumerate(found, 1)]
+    assert sorted((r.request_id, r.event_id, r.position) for r in Q.history_since(req, ev).collect()) == sorted(want)
+
+
 @pytest.mark.parametrize("split", SPLITS)
 def test_running_sum(frame, split):
     from trackwise.operators.sequence import running_sum
