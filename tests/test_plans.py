@@ -57,7 +57,7 @@ def test_cell_steps_are_not_sent_to_every_task(spark):
     assert "Broadcast" not in plan_text(pairs)
 
 
-@pytest.mark.parametrize("job", [fleet.tracker_history_since])
+@pytest.mark.parametrize("job", [fleet.tracker_history_since, fleet.tracker_alert_history])
 def test_pairs_of_requests_and_rows_are_not_sorted(spark, sf01, job):
     text = plan_text(job(spark, sf01))
     assert "windowspecdefinition(tracker_id" in text and "windowspecdefinition(request_id" not in text
