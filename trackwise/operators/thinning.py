@@ -2,14 +2,19 @@
 
 Of a stretch between two kept points, the point farthest from the straight line
 between them is kept too if it is too far away, and then both halves are looked
-at in the same way. A task does this for a whole track. Very long tracks are
-first halved like that by Spark, until each stretch fits into a task.
+at in the same way. A task does this for whole tracks, one after the other. Very
+long tracks are first halved like that by Spark, until each stretch fits into a
+task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from trackwise.functions.geo import KM_PER_MILE, MILES_PER_DEGREE
@@ -49,6 +54,31 @@ def shape(x: np.ndarray, y: np.ndarray, keep_km: float) -> np.ndarray:
     return kept
 
 
+def shapes(points: DataFrame, track: Sequence[str], keep_km: float) -> DataFrame:
+    """``tracker_id, day, event_id`` of the ``points`` to keep of every track;
+    points with the same values in ``track`` belong to one."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def kept(rows: pa.Table, starts: list[int]) -> list[pa.RecordBatch]:
+            x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
+            chosen = [shape(x[a:b], y[a:b], keep_km) for a, b in zip(starts, [*starts[1:], len(rows)], strict=True)]
+            return rows.select([*TRACK, "event_id"]).filter(pa.array(np.concatenate(chosen))).to_batches()
+
+        rest = None  # the last track, which may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+            begins = reduce(pc.or_, [pc.not_equal(rows[c].slice(1), rows[c].slice(0, len(rows) - 1)) for c in track])
+            starts = [0, *(np.flatnonzero(begins.to_numpy()) + 1).tolist()]
+            if len(starts) > 1:
+                yield from kept(rows.slice(0, starts[-1]), starts[:-1])
+            rest = rows.slice(starts[-1])
+        if rest is not None and len(rest):
+            yield from kept(rest, [0])
+
+    ordered = points.repartition(*track).sortWithinPartitions(*track, "us", "event_id")
+    return ordered.mapInArrow(keep, "tracker_id string, day date, event_id long")
+
+
 def halved(points: DataFrame, ends: DataFrame, keep_km: float, task_points: int) -> DataFrame:
     """``points`` of long tracks with ``start``, the first event of their
     stretch. Both ends of a stretch are among its points; stretches that are
@@ -97,18 +127,12 @@ def thinned(events: DataFrame, keep_m: float = 50, task_points: int = 100_000) -
         east = F.col(f"{at}longitude") * KM_PER_DEGREE * F.cos(F.radians("first.latitude"))
         return [F.col(f"{at}us"), F.col(f"{at}event_id"), east.alias("x"), (F.col(f"{at}latitude") * KM_PER_DEGREE).alias("y")]
 
-    def keep(track: pd.DataFrame) -> pd.DataFrame:
-        track = track.sort_values(["us", "event_id"])
-        return track.loc[shape(track["x"].to_numpy(), track["y"].to_numpy(), keep_km), [*TRACK, "event_id"]]
-
     long = days.where(F.col("points") > task_points)
-    kept_columns = "tracker_id string, day date, event_id long"
     if long.isEmpty():
-        kept = spots.join(days, TRACK).select(*TRACK, *plane()).groupBy(*TRACK).applyInPandas(keep, kept_columns)
+        kept = shapes(spots.join(days, TRACK).select(*TRACK, *plane()), TRACK, keep_km)
     else:
         usual = spots.join(long, TRACK, "left_anti").join(days, TRACK).select(*TRACK, *plane())
         ends = long.select(*TRACK, F.struct(*plane("first.")).alias("a"), F.struct(*plane("last.")).alias("b"))
         parts = halved(spots.join(long, TRACK).select(*TRACK, *plane()), ends, keep_km, task_points)
-        kept = (usual.groupBy(*TRACK).applyInPandas(keep, kept_columns)
-                .unionByName(parts.groupBy(*STRETCH).applyInPandas(keep, kept_columns).distinct()))
+        kept = shapes(usual, TRACK, keep_km).unionByName(shapes(parts, STRETCH, keep_km).distinct())
     return kept.join(days.select(*TRACK, "points"), TRACK).select(*TRACK, "points", "event_id")
