@@ -101,6 +101,18 @@ def test_written_documents_one_per_request(spark, odd):
     assert all(d["type"] == "FeatureCollection" and isinstance(d["features"], list) for d in docs)
 
 
+def test_requests_share_one_list_of_events(spark):
+    """40 requests for one tracker with 30 events are answered from three lists."""
+    from trackwise.operators import tracks as Q
+    ev = spark.sql("SELECT id AS event_id, 't' AS tracker_id, timestamp_ntz'2024-05-02' + make_dt_interval(0, 0, 0, id) AS event_dt, "
+                   "50D AS latitude, 30D AS longitude FROM range(30)")
+    req = spark.sql("SELECT id AS request_id, 't' AS tracker_id, timestamp_ntz'2024-05-02' AS as_of, "
+                    "timestamp_ntz'2024-05-02' + make_dt_interval(0, 0, 0, id - 5) AS since FROM range(40)")
+    t = Q.tracks(req, ev)
+    assert {r.request_id: r.event_ids for r in t.collect()} == {k: list(range(max(k - 4, 0), 30)) for k in range(40)}
+    assert "Join" not in t._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_trip_segments_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
